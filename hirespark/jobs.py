@@ -9,6 +9,7 @@ folder under the session's shared checkpoint root and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirespark.plans import audits, reports
 from hirespark.sources.tables import read_input
@@ -221,3 +222,123 @@ def reject_quarantine(spark, root) -> DataFrame:
     validated = batch_ingest.validated_entries(read_input(spark, root, "insert_batches"))
     append_rejects(batch_ingest.rejected_rows(validated), folder)
     return read_rejects(spark, folder).select("table_name", "unit", "idx", "row_data", "reason")
+
+
+# --- CSV landing files ------------------------------------------------------------------
+
+def landing_file_selection(spark, root, name: str = "jobs.csv") -> DataFrame:
+    """Landing files a load for ``name`` would pick, with their line counts."""
+    from hirespark.plans import csv_load
+    return csv_load.landing_file_selection(read_input(spark, root, "landing_lines"), name)
+
+
+def csv_line_parse(spark, root, name: str = "hired_employees") -> DataFrame:
+    """Hire lines split into typed fields, with null tokens as nulls and malformed lines flagged."""
+    from hirespark.plans import csv_load
+    return csv_load.csv_line_parse(read_input(spark, root, "landing_lines"), name)
+
+
+def csv_incomplete_rows(spark, root, name: str = "hired_employees") -> DataFrame:
+    """Parsed hire lines lacking an insert column, which a load quarantines."""
+    from hirespark.plans import csv_load
+    return csv_load.csv_incomplete_rows(read_input(spark, root, "landing_lines"), name)
+
+
+def landing_file_outcomes(spark, root) -> DataFrame:
+    """Per hires landing file, the first reason it would be voided (null when it loads)."""
+    from hirespark.plans import csv_load
+    l, d, j = _t(spark, root, "landing_lines", "departments", "jobs")
+    return csv_load.landing_file_outcomes(l, d, j)
+
+
+def id_assignment(spark, root, name: str = "hired_employees") -> DataFrame:
+    """Dense new ids for landing lines in (path, line_no) order after the hires' maximum."""
+    from hirespark.plans import csv_load
+    l, h = _t(spark, root, "landing_lines", "hired_employees")
+    return csv_load.id_assignment(l, h, name)
+
+
+def historical_csv_load(spark, root, name: str = "hired_employees", target: str = "hired_employees") -> DataFrame:
+    """Load matching landing files into ``target``; one report row per file."""
+    from hirespark.plans import csv_load
+    store = _ingest_store(spark, root, "historical-csv-load")
+    return csv_load.run_csv_load(read_input(spark, root, "landing_lines"), store, name, target, "csv-load")
+
+
+def historical_load_run(spark, root) -> DataFrame:
+    """Load departments, jobs and hires landing files parent-first; totals per table."""
+    from hirespark.plans import csv_load
+    store = _ingest_store(spark, root, "historical-load-run")
+    return csv_load.run_historical_load(read_input(spark, root, "landing_lines"), store, "historical")
+
+
+# --- snapshots, backup and restore ------------------------------------------------------
+
+SNAPSHOT_HIRES = "migration_tables/hired_employees/hired_employees_2024_06_30_02_00_00.avro"
+SNAPSHOT_HIRES_REPEATS = "migration_tables/hired_employees/hired_employees_2024_07_31_02_00_00.avro"
+SNAPSHOT_HIRES_RESHAPED = "migration_tables/hired_employees/hired_employees_2024_09_30_02_00_00.avro"
+
+
+def snapshot_alignment(spark, root, snapshot: str = SNAPSHOT_HIRES_RESHAPED) -> DataFrame:
+    """A hires snapshot's records aligned to the table's columns by name."""
+    from hirespark.plans import backup
+    return backup.snapshot_alignment(read_input(spark, root, "snapshot_records"), snapshot)
+
+
+def primary_key_violations(spark, root, snapshot: str = SNAPSHOT_HIRES_REPEATS) -> DataFrame:
+    """Repeated or null ids in one snapshot, the check that guards a restore."""
+    from hirespark.plans import backup
+    return backup.primary_key_violations(read_input(spark, root, "snapshot_records"), snapshot)
+
+
+def snapshot_inventory(spark, root) -> DataFrame:
+    from hirespark.plans import backup
+    return backup.snapshot_inventory(read_input(spark, root, "snapshot_records"))
+
+
+def snapshot_validation(spark, root) -> DataFrame:
+    """Every snapshot judged for restore without writing anything."""
+    from hirespark.plans import backup
+    r, d, j, h = _t(spark, root, "snapshot_records", "departments", "jobs", "hired_employees")
+    return backup.snapshot_validation(r, d, j, h)
+
+
+def table_restore(spark, root, snapshot: str = SNAPSHOT_HIRES, table_name: str = "hired_employees") -> DataFrame:
+    """Replace one table with a validated snapshot, or leave it unchanged."""
+    from hirespark.plans import backup
+    store = _ingest_store(spark, root, "table-restore")
+    return backup.table_restore(read_input(spark, root, "snapshot_records"), snapshot, table_name, store)
+
+
+def restore_latest_valid_snapshot(spark, root) -> DataFrame:
+    """Restore hires from the newest snapshot that passes validation."""
+    from hirespark.plans import backup
+    store = _ingest_store(spark, root, "restore-latest")
+    return backup.restore_latest_valid_snapshot(read_input(spark, root, "snapshot_records"), store)
+
+
+def table_backup(spark, root, at: str = "2024-12-31T02:00:00") -> DataFrame:
+    """Back every table up to timestamped Avro folders; one status row per table."""
+    from datetime import datetime
+    from hirespark.plans import backup
+    from hirespark.session import scratch_folder
+    store = _ingest_store(spark, root, "table-backup")
+    return backup.backup_tables(store, scratch_folder(spark, "backups"), datetime.fromisoformat(at))
+
+
+def backup_restore_roundtrip(spark, root) -> DataFrame:
+    """Back hires up, restore from that snapshot and list rows that differ (none expected)."""
+    from hirespark.plans import backup
+    from hirespark.session import scratch_folder
+    store = _ingest_store(spark, root, "roundtrip")
+    before_path = f"{store.root}/roundtrip/before"
+    store.read("hired_employees").write.mode("overwrite").parquet(before_path)
+    status = backup.backup_tables(store, scratch_folder(spark, "backups"), names=["hired_employees"]).collect()[0]
+    if status["written"]:
+        backup.restore_avro(spark, status["path"], "hired_employees", store)
+    before = spark.read.parquet(before_path)
+    after = store.read("hired_employees")
+    cols = ["id", "name", "datetime", "department_id", "job_id"]
+    lost = before.select(*cols).exceptAll(after.select(*cols)).select(F.lit("lost").alias("side"), *cols)
+    gained = after.select(*cols).exceptAll(before.select(*cols)).select(F.lit("gained").alias("side"), *cols)
+    return lost.unionByName(gained)
