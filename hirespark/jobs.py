@@ -342,3 +342,105 @@ def backup_restore_roundtrip(spark, root) -> DataFrame:
     lost = before.select(*cols).exceptAll(after.select(*cols)).select(F.lit("lost").alias("side"), *cols)
     gained = after.select(*cols).exceptAll(before.select(*cols)).select(F.lit("gained").alias("side"), *cols)
     return lost.unionByName(gained)
+
+
+# --- streaming ----------------------------------------------------------------------------
+
+def _batch_stream_run(spark, root, purpose: str, year: int = DEFAULT_YEAR):
+    from hirespark.streaming.batch_stream import BatchStreamIngest, batch_stream
+    store = _ingest_store(spark, root, purpose)
+    ingest = BatchStreamIngest(store, f"{store.root}/stream-checkpoint", year=year)
+    ingest.run(batch_stream(spark, root, glob="insert_batches.parquet"))
+    return ingest
+
+
+def json_batch_stream_ingest(spark, root) -> DataFrame:
+    """Ingest insert batches as a stream, each applied exactly once; one outcome row per batch."""
+    return _batch_stream_run(spark, root, "json-batch-stream").outcomes()
+
+
+def streaming_hires_by_quarter(spark, root, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The lenient quarterly report kept current while hire batches stream in."""
+    ingest = _batch_stream_run(spark, root, "stream-quarters", year)
+    return ingest.quarter_report(read_input(spark, root, "hired_employees"))
+
+
+def streaming_department_totals(spark, root) -> DataFrame:
+    """Per-department all-years totals kept current while hire batches stream in."""
+    ingest = _batch_stream_run(spark, root, "stream-departments")
+    return ingest.department_totals(read_input(spark, root, "hired_employees"))
+
+
+def _monitor(spark, root, purpose: str, build) -> DataFrame:
+    from hirespark.session import scratch_folder
+    from hirespark.streaming.batch_stream import batch_stream
+    from hirespark.streaming.monitors import latest_result, run_to_table
+    folder = scratch_folder(spark, purpose)
+    run_to_table(build(batch_stream(spark, root, glob="insert_batches.parquet")), f"{folder}/result",
+                 f"{folder}/checkpoint")
+    return latest_result(spark, f"{folder}/result")
+
+
+def streaming_intake_by_hour(spark, root) -> DataFrame:
+    """Batches and rows received per hour and table over the batch stream."""
+    from hirespark.streaming.monitors import intake_by_hour
+    return _monitor(spark, root, "stream-intake", intake_by_hour)
+
+
+def streaming_reject_reason_counts(spark, root) -> DataFrame:
+    """Rejected insert rows per day of receipt, table and reason code over the batch stream."""
+    from hirespark.streaming.monitors import reject_codes_by_day
+    return _monitor(spark, root, "stream-rejects", reject_codes_by_day)
+
+
+def landing_stream_load(spark, root) -> DataFrame:
+    """Load hires landing files as they arrive, each once; one report row per file."""
+    from hirespark.streaming.landing_stream import LandingStreamLoad, landing_line_stream
+    store = _ingest_store(spark, root, "landing-stream")
+    loader = LandingStreamLoad(store, f"{store.root}/stream-checkpoint")
+    loader.run(landing_line_stream(spark, root, glob="landing_lines.parquet"))
+    return loader.reports()
+
+
+# --- estimates, sampling, replay and export ---------------------------------------------
+
+def approx_distinct_names_by_department(spark, root) -> DataFrame:
+    """Estimated distinct hire names per stored department id (within 5%)."""
+    from hirespark.plans import estimates
+    return estimates.approx_distinct_names(read_input(spark, root, "hired_employees"))
+
+
+def approx_hire_date_quantiles(spark, root) -> DataFrame:
+    """Estimated quartiles of valid hire times per stored department id (rank error under 1%)."""
+    from hirespark.plans import estimates
+    return estimates.approx_hire_time_quartiles(read_input(spark, root, "hired_employees"))
+
+
+def approx_hires_by_department_job(spark, root) -> DataFrame:
+    """Heaviest department and job pairs with count-min estimates."""
+    from hirespark.plans import estimates
+    return estimates.approx_hires_by_pair(read_input(spark, root, "hired_employees"))
+
+
+def sampled_reject_rate(spark, root, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """Rejected share of insert rows per table from a seeded batch sample, with a 95% interval."""
+    from hirespark.plans import estimates
+    return estimates.sampled_reject_rate(read_input(spark, root, "insert_batches"), fraction, seed)
+
+
+def voided_batch_replay(spark, root) -> DataFrame:
+    """Ingest batches, load dimension landing files, then replay voided hire batches until none loads."""
+    from hirespark.plans import batch_ingest, csv_load
+    store = _ingest_store(spark, root, "voided-replay")
+    batches = read_input(spark, root, "insert_batches")
+    first = batch_ingest.run_ingest(batches, store, "replay-initial")
+    lines = read_input(spark, root, "landing_lines")
+    for name, target in csv_load.LOAD_ORDER[:2]:
+        csv_load.run_csv_load(lines, store, name, target, f"replay-parents-{target}")
+    return batch_ingest.replay_voided(batches, store, first, "replay")
+
+
+def export_normalization(spark, root) -> DataFrame:
+    """insert_batches prepared for backup: lower-case names, timestamps as epoch milliseconds."""
+    from hirespark.functions.export import normalize_for_export
+    return normalize_for_export(read_input(spark, root, "insert_batches"))

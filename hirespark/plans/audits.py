@@ -15,6 +15,7 @@ from hirespark.contracts import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
 from hirespark.functions.datetimes import hire_time, is_hire_time
 from hirespark.operators.constraints import column_rule_findings, orphan_references
 from hirespark.operators.joins import key_present
+from hirespark.plans.reports import TIMED_HIRES_SQL
 
 PAYLOAD = ["name", "datetime", "department_id", "job_id"]
 # Width of the id ranges scanned by one task when looking for gaps.
@@ -97,3 +98,70 @@ def hires_quality_scorecard(hires: DataFrame, departments: DataFrame, jobs: Data
         F.count_if(F.col("job_id").isNotNull() & ~F.col("has_job")).alias("orphan_job"),
         F.count_if(F.length("name") > 255).alias("long_name"),
     ).withColumn("repeated", repeated.scalar())
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the input tables as views under their own names).
+
+_INT32 = "NOT BETWEEN -2147483648 AND 2147483647"
+
+COLUMN_CONSTRAINT_VIOLATIONS_SQL = f"""
+SELECT 'hired_employees' AS table_name, id::BIGINT AS id, 'too_long:name' AS rule FROM hired_employees WHERE length(name) > 255
+UNION ALL SELECT 'hired_employees', id, 'out_of_range:id' FROM hired_employees WHERE id {_INT32}
+UNION ALL SELECT 'hired_employees', id, 'out_of_range:department_id' FROM hired_employees WHERE department_id {_INT32}
+UNION ALL SELECT 'hired_employees', id, 'out_of_range:job_id' FROM hired_employees WHERE job_id {_INT32}
+UNION ALL SELECT 'departments', id, 'not_null:department' FROM departments WHERE department IS NULL
+UNION ALL SELECT 'departments', id, 'too_long:department' FROM departments WHERE length(department) > 255
+UNION ALL SELECT 'departments', id, 'out_of_range:id' FROM departments WHERE id {_INT32}
+UNION ALL SELECT 'jobs', id, 'not_null:job' FROM jobs WHERE job IS NULL
+UNION ALL SELECT 'jobs', id, 'too_long:job' FROM jobs WHERE length(job) > 255
+UNION ALL SELECT 'jobs', id, 'out_of_range:id' FROM jobs WHERE id {_INT32}"""
+
+FOREIGN_KEY_ORPHANS_SQL = """
+SELECT h.id::BIGINT AS id, 'department_id' AS "column", h.department_id::BIGINT AS value
+FROM hired_employees h
+WHERE h.department_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM departments d WHERE d.id = h.department_id)
+UNION ALL
+SELECT h.id, 'job_id', h.job_id
+FROM hired_employees h
+WHERE h.job_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM jobs j WHERE j.id = h.job_id)"""
+
+REFERENTIAL_INTEGRITY_REPORT_SQL = f"""WITH orphans AS ({FOREIGN_KEY_ORPHANS_SQL})
+SELECT "column", value, count(*)::BIGINT AS hires FROM orphans GROUP BY "column", value"""
+
+DATETIME_PARSE_AUDIT_SQL = f"""WITH {TIMED_HIRES_SQL}
+SELECT id, datetime FROM timed WHERE datetime IS NOT NULL AND hire_date IS NULL"""
+
+ISO_DATETIME_CHECK_SQL = f"""WITH {TIMED_HIRES_SQL}
+SELECT datetime, any_value(hire_date) IS NOT NULL AS valid, any_value(hire_date) AS hire_date,
+       count(*)::BIGINT AS uses
+FROM timed WHERE datetime IS NOT NULL GROUP BY datetime"""
+
+REPEATED_HIRE_ROWS_SQL = """
+SELECT name, datetime, department_id, job_id, count(*)::BIGINT AS copies, min(id)::BIGINT AS first_id,
+       list_sort(list(id::BIGINT)) AS ids
+FROM hired_employees
+WHERE NOT (name IS NULL AND datetime IS NULL AND department_id IS NULL AND job_id IS NULL)
+GROUP BY name, datetime, department_id, job_id
+HAVING count(*) >= 2"""
+
+HIRE_ID_GAPS_SQL = """
+SELECT (prev + 1)::BIGINT AS gap_start, (id - 1)::BIGINT AS gap_end, (id - prev - 1)::BIGINT AS missing
+FROM (SELECT id, lag(id) OVER (ORDER BY id) AS prev
+      FROM (SELECT DISTINCT id FROM hired_employees WHERE id IS NOT NULL))
+WHERE id - prev > 1"""
+
+HIRES_QUALITY_SCORECARD_SQL = f"""WITH {TIMED_HIRES_SQL}
+SELECT count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE name IS NULL)::BIGINT AS null_name,
+       count(*) FILTER (WHERE datetime IS NULL)::BIGINT AS null_datetime,
+       count(*) FILTER (WHERE department_id IS NULL)::BIGINT AS null_department,
+       count(*) FILTER (WHERE job_id IS NULL)::BIGINT AS null_job,
+       count(*) FILTER (WHERE datetime IS NOT NULL AND hire_date IS NULL)::BIGINT AS bad_datetime,
+       count(*) FILTER (WHERE department_id IS NOT NULL
+                        AND department_id NOT IN (SELECT id FROM departments))::BIGINT AS orphan_department,
+       count(*) FILTER (WHERE job_id IS NOT NULL AND job_id NOT IN (SELECT id FROM jobs))::BIGINT AS orphan_job,
+       count(*) FILTER (WHERE length(name) > 255)::BIGINT AS long_name,
+       (SELECT coalesce(sum(c - 1), 0) FROM (SELECT count(*) AS c FROM hired_employees
+                                              GROUP BY name, datetime, department_id, job_id))::BIGINT AS repeated
+FROM timed"""

@@ -245,7 +245,7 @@ def _parents_before(batches: DataFrame, loaded_parent_rows: DataFrame) -> DataFr
 
 
 def run_ingest(batches: DataFrame, store, run_id: str, parents_first: bool = True,
-               rejects_root: str | None = None) -> DataFrame:
+               rejects_root: str | None = None, replayable: bool = False) -> DataFrame:
     """Ingest ``batches`` into ``store`` and return the per-batch outcomes.
 
     The plan is computed from the tables as they stand, its outcomes and new
@@ -258,14 +258,16 @@ def run_ingest(batches: DataFrame, store, run_id: str, parents_first: bool = Tru
     from hirespark.sources.rejects import append_rejects
 
     spark = batches.sparkSession
-    plan = plan_ingest(batches, store.read("departments"), store.read("jobs"), store.read("hired_employees"),
-                       parents_first=parents_first)
+    own = [run_id] if replayable else None
+    plan = plan_ingest(batches, store.read("departments", own), store.read("jobs", own),
+                       store.read("hired_employees", own), parents_first=parents_first)
     out = f"{store.root}/ingest/{run_id}"
     plan.outcomes.write.mode("overwrite").parquet(f"{out}/outcomes")
     for name, rows in plan.new_rows.items():
         rows.write.mode("overwrite").parquet(f"{out}/rows/{name}")
     plan.rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    append_rejects(spark.read.parquet(f"{out}/rejects"), rejects_root or f"{store.root}/rejects")
+    append_rejects(spark.read.parquet(f"{out}/rejects"), rejects_root or f"{store.root}/rejects",
+                   run_id if replayable else None)
     for name in parent_first():
         store.write_load(name, spark.read.parquet(f"{out}/rows/{name}"), run_id)
     return spark.read.parquet(f"{out}/outcomes")
@@ -286,3 +288,43 @@ def batch_load_summary(outcomes: DataFrame) -> DataFrame:
         .select(F.coalesce(tables["table_name"], agg["table_name"]).alias("table_name"),
                 "batches", "loaded", "voided", "refused", "inserted", "rejected")
     return full.fillna(0, ["batches", "loaded", "voided", "refused", "inserted", "rejected"])
+
+
+def replay_voided(batches: DataFrame, store, outcomes: DataFrame, run_prefix: str,
+                  max_rounds: int = 20) -> DataFrame:
+    """Re-apply voided hire batches, round after round, until a round loads nothing.
+
+    After parent rows arrive (for example from a landing load of departments
+    or jobs), a batch voided only for a missing parent may now load.  Each
+    round re-judges the batches still voided against the tables as they stand;
+    the loop ends at the first round that loads no batch, so it stops after at
+    most one round per newly loadable batch.  Returns one row per round.
+    """
+    spark = batches.sparkSession
+    pending = outcomes.where((F.col("status") == "voided") & (F.col("table_name") == HIRED_EMPLOYEES.name)) \
+        .select("batch_id")
+    rounds = []
+    for r in range(1, max_rounds + 1):
+        todo = batches.join(pending, "batch_id", "left_semi")
+        tried = todo.count()
+        if tried == 0:
+            break
+        result = run_ingest(todo, store, f"{run_prefix}-round-{r:03d}")
+        stats = result.agg(F.count_if(F.col("status") == "loaded").alias("loaded"),
+                           F.sum("inserted").alias("inserted")).first()
+        rounds.append((r, tried, int(stats["loaded"] or 0), tried - int(stats["loaded"] or 0),
+                       int(stats["inserted"] or 0)))
+        if not stats["loaded"]:
+            break
+        pending = result.where(F.col("status") == "voided").select("batch_id")
+    return spark.createDataFrame(rounds, "round int, batches bigint, loaded bigint, still_voided bigint, "
+                                         "inserted bigint")
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the input tables as views under their own names).
+
+RETRIED_BATCHES_SQL = """
+SELECT (list(batch_id ORDER BY received_at, batch_id))[1] AS first_batch,
+       list(batch_id ORDER BY received_at, batch_id) AS batch_ids, count(*)::BIGINT AS copies
+FROM insert_batches GROUP BY payload HAVING count(*) >= 2"""

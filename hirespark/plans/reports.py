@@ -207,3 +207,151 @@ def department_name_collisions(departments: DataFrame, jobs: DataFrame) -> DataF
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the input tables as views under their own names) stating
+# what the report jobs return for the default year; the tests compare each job with it.
+
+_HIRE_TIME_RE = (r"(\d{4})-(\d{1,2})-(\d{1,2})(?:[T ](\d{1,2}):(\d{1,2})(?::(\d{1,2})(?:\.(\d{1,9}))?)?)?"
+                 r"(?:Z|[+-](\d{2}):?(\d{2}))?")
+
+
+def _part(i: int) -> str:
+    return f"TRY_CAST(regexp_extract(datetime, '^{_HIRE_TIME_RE}$', {i}) AS INTEGER)"
+
+
+# Hires with their hire date when the text is a valid hire time (else null).
+TIMED_HIRES_SQL = f"""
+parts AS (
+  SELECT *, regexp_full_match(datetime, '{_HIRE_TIME_RE}') AS shape,
+         {_part(1)} AS y, {_part(2)} AS mo, {_part(3)} AS d, {_part(4)} AS hh, {_part(5)} AS mi,
+         {_part(6)} AS ss, {_part(8)} AS oh, {_part(9)} AS om
+  FROM hired_employees
+),
+timed AS (
+  SELECT id, name, datetime, department_id, job_id,
+         CASE WHEN shape AND y >= 1 AND coalesce(hh, 0) < 24 AND coalesce(mi, 0) < 60
+                   AND coalesce(ss, 0) < 60 AND coalesce(oh, 0) < 24 AND coalesce(om, 0) < 60
+              THEN TRY_CAST(printf('%04d-%02d-%02d', y, mo, d) AS DATE) END AS hire_date
+  FROM parts
+)"""
+
+_QUARTERS_SQL = ", ".join(f"count(*) FILTER (WHERE quarter(t.hire_date) = {i})::BIGINT AS Q{i}" for i in range(1, 5))
+
+_NAMED_SQL = """FROM timed t
+LEFT JOIN departments d ON d.id = t.department_id
+LEFT JOIN jobs j ON j.id = t.job_id"""
+
+HIRES_BY_QUARTER_LENIENT_SQL = f"""WITH {TIMED_HIRES_SQL}
+SELECT d.department, j.job, {_QUARTERS_SQL}
+{_NAMED_SQL}
+WHERE year(t.hire_date) = 2021
+GROUP BY d.department, j.job
+ORDER BY d.department NULLS FIRST, j.job NULLS FIRST"""
+
+HIRES_BY_QUARTER_STRICT_SQL = f"""WITH {TIMED_HIRES_SQL}
+SELECT d.department, j.job, {_QUARTERS_SQL}
+{_NAMED_SQL}
+WHERE year(t.hire_date) = 2021
+  AND NOT EXISTS (SELECT 1 FROM timed b WHERE b.datetime IS NOT NULL AND b.hire_date IS NULL)
+GROUP BY d.department, j.job
+ORDER BY d.department NULLS FIRST, j.job NULLS FIRST"""
+
+HIRES_BY_QUARTER_BY_ID_SQL = f"""WITH {TIMED_HIRES_SQL}
+SELECT d.id::BIGINT AS department_id, d.department, j.id::BIGINT AS job_id, j.job, {_QUARTERS_SQL}
+{_NAMED_SQL}
+WHERE year(t.hire_date) = 2021
+GROUP BY d.id, d.department, j.id, j.job"""
+
+HIRES_BY_QUARTER_FOLDED_SQL = f"""WITH {TIMED_HIRES_SQL}
+SELECT lower(rtrim(d.department)) AS department, lower(rtrim(j.job)) AS job, {_QUARTERS_SQL}
+{_NAMED_SQL}
+WHERE year(t.hire_date) = 2021
+GROUP BY lower(rtrim(d.department)), lower(rtrim(j.job))
+ORDER BY 1 NULLS FIRST, 2 NULLS FIRST"""
+
+HIRES_BY_QUARTER_ALL_YEARS_SQL = f"""WITH {TIMED_HIRES_SQL}
+SELECT year(t.hire_date)::INTEGER AS year, d.department, j.job, {_QUARTERS_SQL}
+{_NAMED_SQL}
+WHERE t.hire_date IS NOT NULL
+GROUP BY year(t.hire_date), d.department, j.job"""
+
+_YEARLY_SQL = f"""{TIMED_HIRES_SQL},
+yearly AS (
+  SELECT d.id::BIGINT AS id, d.department, year(t.hire_date)::INTEGER AS year_hired,
+         count(DISTINCT t.id)::BIGINT AS hired
+  FROM timed t LEFT JOIN departments d ON d.id = t.department_id
+  WHERE t.hire_date IS NOT NULL
+  GROUP BY d.id, d.department, year(t.hire_date)
+)"""
+
+YEARLY_DEPARTMENT_COUNTS_SQL = f"""WITH {_YEARLY_SQL}
+SELECT id, department, year_hired, hired FROM yearly"""
+
+DEPARTMENT_TOTAL_HIRES_SQL = f"""WITH {_YEARLY_SQL}
+SELECT id, department, sum(hired)::BIGINT AS hired FROM yearly GROUP BY id, department"""
+
+YEAR_MEAN_HIRES_SQL = f"""WITH {_YEARLY_SQL}
+SELECT 2021::INTEGER AS year, count(*)::BIGINT AS groups,
+       CASE WHEN count(*) > 0 THEN (sum(hired) // count(*))::BIGINT END AS mean_hired
+FROM yearly WHERE year_hired = 2021"""
+
+DEPARTMENTS_ABOVE_MEAN_SQL = f"""WITH {_YEARLY_SQL}
+SELECT id, department, sum(hired)::BIGINT AS hired
+FROM yearly
+GROUP BY id, department
+HAVING sum(hired) > (SELECT sum(hired) // count(*) FROM yearly WHERE year_hired = 2021)
+ORDER BY hired DESC, id NULLS FIRST"""
+
+DEPARTMENTS_ABOVE_MEAN_IN_YEAR_SQL = f"""WITH {_YEARLY_SQL}
+SELECT id, department, hired
+FROM yearly
+WHERE year_hired = 2021
+  AND hired > (SELECT sum(hired) // count(*) FROM yearly WHERE year_hired = 2021)
+ORDER BY hired DESC, id NULLS FIRST"""
+
+DEPARTMENTS_ABOVE_MEAN_EVERY_YEAR_SQL = f"""WITH {_YEARLY_SQL},
+means AS (SELECT year_hired AS year, sum(hired) // count(*) AS m FROM yearly GROUP BY year_hired),
+totals AS (SELECT id, department, sum(hired)::BIGINT AS hired FROM yearly GROUP BY id, department)
+SELECT means.year::INTEGER AS year, totals.id, totals.department, totals.hired
+FROM totals JOIN means ON totals.hired > means.m"""
+
+HIRES_BY_YEAR_AND_JOB_SQL = f"""WITH {TIMED_HIRES_SQL},
+counts AS (
+  SELECT year(t.hire_date)::INTEGER AS year, j.id::BIGINT AS job_id, j.job, count(*)::BIGINT AS hired
+  FROM timed t LEFT JOIN jobs j ON j.id = t.job_id
+  WHERE t.hire_date IS NOT NULL
+  GROUP BY year(t.hire_date), j.id, j.job
+)
+SELECT year, job_id, job, hired, hired::DOUBLE / sum(hired) OVER (PARTITION BY year) AS share FROM counts"""
+
+DEPARTMENT_HIRING_TREND_SQL = f"""WITH {_YEARLY_SQL},
+groups AS (SELECT DISTINCT id, department FROM yearly),
+grid AS (SELECT g.id, g.department, y.range::INTEGER AS year FROM groups g, range(2015, 2025) y),
+filled AS (
+  SELECT g.id, g.department, g.year, coalesce(y.hired, 0)::BIGINT AS hired
+  FROM grid g LEFT JOIN yearly y
+    ON g.id IS NOT DISTINCT FROM y.id AND g.department IS NOT DISTINCT FROM y.department
+   AND g.year = y.year_hired
+)
+SELECT id, department, year, hired,
+       lag(hired) OVER (PARTITION BY id, department ORDER BY year) AS prev_hired,
+       hired - lag(hired) OVER (PARTITION BY id, department ORDER BY year) AS change
+FROM filled"""
+
+DEPARTMENT_NAME_COLLISIONS_SQL = """
+SELECT 'departments' AS table_name, department AS name, false AS folded,
+       list_sort(list(DISTINCT id::BIGINT)) AS ids
+FROM departments GROUP BY department HAVING count(DISTINCT id) >= 2
+UNION ALL
+SELECT 'departments', lower(rtrim(department)), true, list_sort(list(DISTINCT id::BIGINT))
+FROM departments WHERE department IS NOT NULL
+GROUP BY lower(rtrim(department)) HAVING count(DISTINCT id) >= 2 AND count(DISTINCT department) >= 2
+UNION ALL
+SELECT 'jobs', job, false, list_sort(list(DISTINCT id::BIGINT))
+FROM jobs GROUP BY job HAVING count(DISTINCT id) >= 2
+UNION ALL
+SELECT 'jobs', lower(rtrim(job)), true, list_sort(list(DISTINCT id::BIGINT))
+FROM jobs WHERE job IS NOT NULL
+GROUP BY lower(rtrim(job)) HAVING count(DISTINCT id) >= 2 AND count(DISTINCT job) >= 2"""

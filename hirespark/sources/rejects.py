@@ -14,12 +14,19 @@ from pyspark.sql import functions as F
 REJECT_SCHEMA = "unit STRING, idx BIGINT, row_data STRING, reason ARRAY<STRING>, rejected_at TIMESTAMP, table_name STRING"
 
 
-def append_rejects(rejects: DataFrame, root: str) -> None:
-    """Append rejects (table_name, unit, idx, row_data, reason) to the folder at ``root``."""
+def append_rejects(rejects: DataFrame, root: str, run_id: str | None = None) -> None:
+    """Append rejects (table_name, unit, idx, row_data, reason) to the folder at ``root``.
+
+    With ``run_id`` the rows go to that run's own sub-folder, replacing what an
+    earlier attempt of the same run wrote, so a replayed run is kept once.
+    """
     stamped = rejects.select("unit", F.col("idx").cast("bigint").alias("idx"), "row_data", "reason",
                              F.current_timestamp().alias("rejected_at"), "table_name")
-    stamped.write.mode("append").partitionBy("table_name").json(root)
+    if run_id is None:
+        stamped.write.mode("append").partitionBy("table_name").json(root)
+    else:
+        stamped.write.mode("overwrite").partitionBy("table_name").json(f"{root}/run={run_id}")
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(REJECT_SCHEMA).json(root)
+    return spark.read.schema(REJECT_SCHEMA).option("recursiveFileLookup", "false").json(root)
