@@ -1,11 +1,11 @@
 """Column expressions shared by the operators and jobs."""
 
-from hirespark.functions.datetimes import hire_time, is_hire_time, HIRE_TIME_PATTERN
-from hirespark.functions.json_types import json_type, python_type_name
-from hirespark.functions.csv_fields import csv_fields, is_null_token, integer_text
+from hirespark.functions.csv_fields import NULL_TOKENS, csv_fields, integer_text, is_null_token
+from hirespark.functions.datetimes import HIRE_TIME_PATTERN, hire_time_parts, with_hire_time
+from hirespark.functions.json_types import json_type, python_type_name, with_type_names
 
 __all__ = [
-    "hire_time", "is_hire_time", "HIRE_TIME_PATTERN",
-    "json_type", "python_type_name",
-    "csv_fields", "is_null_token", "integer_text",
+    "HIRE_TIME_PATTERN", "hire_time_parts", "with_hire_time",
+    "json_type", "python_type_name", "with_type_names",
+    "NULL_TOKENS", "csv_fields", "integer_text", "is_null_token",
 ]

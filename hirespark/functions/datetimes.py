@@ -13,7 +13,7 @@ than an error, which keeps ANSI mode from failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Shape of a valid hire time; groups: year, month, day, hour, minute, second,
@@ -30,31 +30,57 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def hire_time(text) -> Column:
-    """The written date and time of valid hire-time text, else null.
+def sql_literal(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    One regular-expression rewrite turns matching text into its nine parts
-    joined by commas, so the parse costs one match and one split per value.
+
+def hire_time_parts(text) -> Column:
+    """The nine parts of valid-shaped hire-time text as an array of strings, else null.
+
+    One regular-expression rewrite joins the parts with commas and one split
+    separates them, so the parse costs one match per value.
     """
     s = _col(text)
     joined = F.when(s.rlike(HIRE_TIME_PATTERN),
                     F.regexp_replace(s, HIRE_TIME_PATTERN, "$1,$2,$3,$4,$5,$6,$7,$8,$9"))
-    parts = F.split(joined, ",")
+    return F.split(joined, ",")
+
+
+def hire_time_from_parts_sql(parts: str) -> str:
+    """SQL for the timestamp named by the ``hire_time_parts`` array in column ``parts``.
+
+    Null when the parts name no real date and time: month, day, hour and
+    minute are range-checked by the timestamp constructor, the second and the
+    offset here.
+    """
+    p = f"`{parts}`"
 
-    def num(i: int, default: int | None = 0) -> Column:
-        value = F.try_element_at(parts, F.lit(i)).try_cast("int")
-        return value if default is None else F.coalesce(value, F.lit(default))
+    def num(i: int) -> str:
+        return f"try_cast(try_element_at({p}, {i}) AS INT)"
 
-    year, month, day = num(1, None), num(2, None), num(3, None)
-    hour, minute, second = num(4), num(5), num(6)
-    frac = F.try_element_at(parts, F.lit(7))
-    micros = F.coalesce(F.rpad(F.substring(frac, 1, 6), 6, "0").try_cast("int"), F.lit(0))
-    seconds = ((second * 1_000_000 + micros) / F.lit(1_000_000)).cast("decimal(16,6)")
-    ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, seconds)
-    ok = (year >= 1) & (second < 60) & (num(8) < 24) & (num(9) < 60)
-    return F.when(ok, ts)
+    def num0(i: int) -> str:
+        return f"coalesce({num(i)}, 0)"
+
+    micros = f"coalesce(try_cast(rpad(substring(try_element_at({p}, 7), 1, 6), 6, '0') AS INT), 0)"
+    seconds = f"CAST(({num0(6)} * 1000000 + {micros}) / 1000000 AS DECIMAL(16,6))"
+    ts = f"try_make_timestamp_ntz({num(1)}, {num(2)}, {num(3)}, {num0(4)}, {num0(5)}, {seconds})"
+    ok = f"{num(1)} >= 1 AND {num0(6)} < 60 AND {num0(8)} < 24 AND {num0(9)} < 60"
+    return f"CASE WHEN {ok} THEN {ts} END"
+
+
+def with_hire_time(df: DataFrame, text, out: str) -> DataFrame:
+    """Adds ``out``, the hire time of ``text`` (timestamp_ntz, null when invalid).
+
+    The split parts are computed in their own projection, which the optimizer
+    keeps separate because they are referenced several times, so the regular
+    expression runs once per row.
+    """
+    keep = [F.col(f"`{c}`") for c in df.columns]
+    parts = df.select(*keep, hire_time_parts(text).alias(f"{out}__parts"))
+    return parts.select(*keep, F.expr(hire_time_from_parts_sql(f"{out}__parts")).alias(out))
 
 
-def is_hire_time(text) -> Column:
-    """True when the text is a valid hire time, false otherwise (null text is false)."""
-    return F.coalesce(hire_time(text).isNotNull(), F.lit(False))
+def hire_times(df: DataFrame, text: str) -> DataFrame:
+    """One-column convenience: ``df`` with ``hire_time`` added for the text column ``text``."""
+    return with_hire_time(df, text, "hire_time")

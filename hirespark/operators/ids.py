@@ -6,7 +6,7 @@ rows are range-partitioned on the order key and sorted within each partition;
 table of per-partition counts (one row per partition) gives each partition's
 offset, so every row's id is ``start + rows before its partition + position``,
 which equals ``start + its rank`` however the rows were split.  The ranged
-rows are checkpointed to the shared checkpoint folder first, so the counts and
+rows are written once to the shared checkpoint folder first, so the counts and
 the positions come from the same materialised split even if a task is rerun.
 """
 
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirespark.session import checkpoint_root
+from hirespark.session import materialize
 
 _POS_BITS = 33
 
@@ -28,12 +28,10 @@ def assign_dense_ids(df: DataFrame, order: list[str], start, id_col: str = "id",
     the target table's maximum id).
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("__mid", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    ranged = materialize(df.repartitionByRange(n, *order)
+                         .sortWithinPartitions(*order)
+                         .withColumn("__mid", F.monotonically_increasing_id()), "dense-ids")
     pid = F.shiftright(F.col("__mid"), _POS_BITS)
     pos = F.col("__mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
     counts = ranged.groupBy(pid.alias("__pid")).agg(F.count(F.lit(1)).alias("__n"))
@@ -49,22 +47,35 @@ def assign_dense_ids(df: DataFrame, order: list[str], start, id_col: str = "id",
 
 
 def assign_ids_by_unit(rows: DataFrame, unit_order: list[str], unit: str, within: str,
-                       start, id_col: str = "id") -> DataFrame:
+                       starts, id_col: str = "id", group: str | None = None) -> DataFrame:
     """Dense ids when rows come in small ordered units (such as insert batches).
 
     Units are numbered first (one row per unit, far fewer than rows), then each
     row adds its rank inside its unit.  A unit must be small enough for one
     task, which holds for insert batches (at most 1,000 rows each).
+
+    With ``group`` (for example the target table), numbering restarts per
+    group and ``starts`` is a DataFrame of (group, start); otherwise
+    ``starts`` is an int or a scalar Column.
     """
-    per_unit = rows.groupBy(unit, *[c for c in unit_order if c != unit]).agg(F.count(F.lit(1)).alias("__size"))
-    numbered = assign_dense_ids(per_unit, unit_order, 0, id_col="__unit_end")
-    # __unit_end counts units, not rows; turn unit sizes into row offsets.
-    offsets = _running_offsets(numbered, "__unit_end", "__size")
+    order = ([group] if group else []) + unit_order
+    keys = list(dict.fromkeys(([group] if group else []) + [unit] + [c for c in unit_order if c != unit]))
+    per_unit = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size"))
+    numbered = assign_dense_ids(per_unit, order, 0, id_col="__seq")
+    offsets = _running_offsets(numbered, "__seq", "__size")
+    if group:
+        base = offsets.groupBy(group).agg(F.min("__row_off").alias("__group_base"))
+        offsets = offsets.join(F.broadcast(base), group) \
+            .withColumn("__row_off", F.col("__row_off") - F.col("__group_base"))
+        offsets = offsets.join(F.broadcast(starts.select(group, F.col(starts.columns[1]).alias("__start"))),
+                               group, "left")
+        start_col = F.col("__start")
+    else:
+        start_col = starts if isinstance(starts, Column) else F.lit(starts)
     ranked = rows.withColumn("__rank", F.row_number().over(Window.partitionBy(unit).orderBy(within)))
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    out = ranked.join(offsets.select(unit, "__row_off"), unit)
-    return out.withColumn(id_col, (F.coalesce(start_col, F.lit(0)) + F.col("__row_off") + F.col("__rank")).cast("bigint")) \
-              .drop("__rank", "__row_off")
+    out = ranked.join(offsets.select(unit, "__row_off", start_col.alias("__start_v")), unit)
+    return out.withColumn(id_col, (F.coalesce(F.col("__start_v"), F.lit(0)) + F.col("__row_off")
+                                   + F.col("__rank")).cast("bigint")).drop("__rank", "__row_off", "__start_v")
 
 
 def _running_offsets(numbered: DataFrame, seq: str, size: str) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirespark.contracts import CONTRACTS, TableContract
-from hirespark.functions.datetimes import is_hire_time
-from hirespark.functions.json_types import python_type_name
+from hirespark.functions.datetimes import hire_time_from_parts_sql, hire_time_parts
+from hirespark.functions.json_types import python_type_name, with_type_names
 
 
 def field(entry: Column, name: str) -> Column:
@@ -22,68 +22,58 @@ def field(entry: Column, name: str) -> Column:
     return F.try_variant_get(entry, f"$.{name}", "variant")
 
 
-def type_ok(kind: str, tname: Column) -> Column:
-    if kind == "string":
-        return tname == "str"
-    # JSON booleans are accepted as integers (true is 1, false is 0).
-    return tname.isin("int", "bool")
-
-
 ROW_KEYS = ("name", "datetime", "department_id", "job_id", "job", "department")
 
 
-def with_field_types(df: DataFrame, entry: str = "entry") -> DataFrame:
-    """Adds the entry's type name and, per known key, the JSON type of its value.
+def with_field_types(df: DataFrame, entry: str = "entry", raw: str = "raw") -> DataFrame:
+    """Adds the entry's type name, its key list and, per known key, the JSON type of its value.
 
     Computing these once as columns keeps the per-table reason expressions
-    small enough for whole-stage code generation.
+    small and evaluates each variant lookup a single time.
     """
-    cols = [python_type_name(F.col(entry)).alias("__ptype")]
-    cols += [python_type_name(field(F.col(entry), k)).alias(f"__t_{k}") for k in ROW_KEYS]
-    text = F.when(python_type_name(field(F.col(entry), "datetime")) == "str",
-                  F.try_variant_get(F.col(entry), "$.datetime", "string"))
-    cols.append(is_hire_time(text).alias("__dt_ok"))
-    return df.select("*", *cols)
+    values = {"__ptype": F.col(entry)}
+    values.update({f"__t_{k}": field(F.col(entry), k) for k in ROW_KEYS})
+    out = with_type_names(df, values)
+    text = F.when(F.col("__t_datetime") == "str", F.try_variant_get(F.col(entry), "$.datetime", "string"))
+    keep = [F.col(f"`{c}`") for c in out.columns]
+    parts = out.select(*keep, hire_time_parts(text).alias("__dt_parts"),
+                       F.json_object_keys(F.col(raw)).alias("__keys"))
+    return parts.select(*keep, "__keys",
+                        F.expr(hire_time_from_parts_sql("__dt_parts")).isNotNull().alias("__dt_ok"))
 
 
-def row_reasons(raw: Column, contract: TableContract) -> Column:
-    """Array of reason codes for one insert row (empty when accepted).
+def row_reasons_sql(contract: TableContract) -> str:
+    """SQL for the reason codes of one insert row of ``contract``'s table (empty when accepted).
 
-    Expects the columns added by ``with_field_types``; ``raw`` is the row's
-    JSON text, used for key names because a variant does not keep key order.
+    Reads the columns added by ``with_field_types``.
     """
-    ptype = F.col("__ptype")
-    expected = F.array(*[F.lit(c) for c in contract.insert_columns])
-    keys = F.json_object_keys(raw)
-    missing = F.array_sort(F.array_except(expected, keys))
-    extra = F.array_sort(F.array_except(keys, expected))
+    expected = "array(" + ", ".join(f"'{c}'" for c in contract.insert_columns) + ")"
+    missing = f"array_sort(array_except({expected}, __keys))"
+    extra = f"array_sort(array_except(__keys, {expected}))"
     parts = [
-        F.when(F.size(missing) > 0, F.concat(F.lit("missing_keys:"), F.array_join(missing, ","))),
-        F.when(F.size(extra) > 0, F.concat(F.lit("extra_keys:"), F.array_join(extra, ","))),
+        f"CASE WHEN size({missing}) > 0 THEN concat('missing_keys:', array_join({missing}, ',')) END",
+        f"CASE WHEN size({extra}) > 0 THEN concat('extra_keys:', array_join({extra}, ',')) END",
     ]
     for spec in contract.insert_specs:
-        tname = F.col(f"__t_{spec.name}")
-        present = tname.isNotNull()
-        parts.append(F.when(present & ~type_ok(spec.json_kind, tname),
-                            F.concat(F.lit(f"wrong_type:{spec.name}:"), tname)))
+        t = f"`__t_{spec.name}`"
+        ok = f"{t} = 'str'" if spec.json_kind == "string" else f"{t} IN ('int', 'bool')"
+        parts.append(f"CASE WHEN {t} IS NOT NULL AND NOT ({ok}) THEN concat('wrong_type:{spec.name}:', {t}) END")
         if spec.name == "datetime":
-            parts.append(F.when(present & ~F.col("__dt_ok"), F.lit("bad_format:datetime")))
-    return (F.when(ptype.isNull(), F.array().cast("array<string>"))
-            .when(ptype != "dict", F.array(F.concat(F.lit("not_object:"), ptype)))
-            .otherwise(F.array_compact(F.array(*parts))))
+            parts.append(f"CASE WHEN {t} IS NOT NULL AND NOT __dt_ok THEN 'bad_format:datetime' END")
+    return ("CASE WHEN __ptype IS NULL THEN CAST(array() AS ARRAY<STRING>) "
+            "WHEN __ptype <> 'dict' THEN array(concat('not_object:', __ptype)) "
+            f"ELSE array_compact(array({', '.join(parts)})) END")
 
 
 def add_reasons(entries: DataFrame, entry: str = "entry", raw: str = "raw",
                 table_name: str = "table_name") -> DataFrame:
     """Adds ``reasons`` for rows of any known table, chosen by the row's table name."""
-    typed = with_field_types(entries, entry)
-    expr = None
-    for name, contract in CONTRACTS.items():
-        branch = row_reasons(F.col(raw), contract)
-        cond = F.col(table_name) == name
-        expr = F.when(cond, branch) if expr is None else expr.when(cond, branch)
-    helper = ["__ptype", "__dt_ok"] + [f"__t_{k}" for k in ROW_KEYS]
-    return typed.withColumn("reasons", expr).drop(*helper)
+    typed = with_field_types(entries, entry, raw)
+    branches = " ".join(f"WHEN `{table_name}` = '{name}' THEN {row_reasons_sql(contract)}"
+                        for name, contract in CONTRACTS.items())
+    helper = {"__ptype", "__dt_ok", "__keys"} | {f"__t_{k}" for k in ROW_KEYS}
+    return typed.select(*[F.col(f"`{c}`") for c in typed.columns if c not in helper],
+                        F.expr(f"CASE {branches} END").alias("reasons"))
 
 
 def reason_code(reason: Column) -> Column:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirespark.contracts import DEPARTMENTS, HIRED_EMPLOYEES, JOBS
-from hirespark.functions.datetimes import hire_time, is_hire_time
+from hirespark.functions.datetimes import with_hire_time
 from hirespark.operators.constraints import column_rule_findings, orphan_references
+from hirespark.operators.filters import keep_where
 from hirespark.operators.joins import key_present
 from hirespark.plans.reports import TIMED_HIRES_SQL
 
@@ -38,7 +39,8 @@ def referential_integrity_report(hires: DataFrame, departments: DataFrame, jobs:
 
 
 def datetime_parse_audit(hires: DataFrame) -> DataFrame:
-    return hires.where(F.col("datetime").isNotNull() & ~is_hire_time("datetime")).select("id", "datetime")
+    timed = with_hire_time(hires.where(F.col("datetime").isNotNull()), "datetime", "__t")
+    return keep_where(timed, F.col("__t").isNull()).select("id", "datetime")
 
 
 def iso_datetime_check(hires: DataFrame) -> DataFrame:
@@ -47,8 +49,8 @@ def iso_datetime_check(hires: DataFrame) -> DataFrame:
     Texts are counted first, so the parser runs once per distinct value.
     """
     uses = hires.where(F.col("datetime").isNotNull()).groupBy("datetime").agg(F.count(F.lit(1)).alias("uses"))
-    ts = hire_time("datetime")
-    return uses.select("datetime", ts.isNotNull().alias("valid"), F.to_date(ts).alias("hire_date"), "uses")
+    timed = with_hire_time(uses, "datetime", "__t")
+    return timed.select("datetime", F.col("__t").isNotNull().alias("valid"), F.to_date("__t").alias("hire_date"), "uses")
 
 
 def repeated_hire_rows(hires: DataFrame) -> DataFrame:
@@ -83,7 +85,8 @@ def hire_id_gaps(hires: DataFrame) -> DataFrame:
 
 
 def hires_quality_scorecard(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
-    h = key_present(hires, departments.select("id"), "department_id", "has_dep")
+    h = with_hire_time(hires, "datetime", "__t")
+    h = key_present(h, departments.select("id"), "department_id", "has_dep")
     h = key_present(h, jobs.select("id"), "job_id", "has_job")
     repeated = (hires.groupBy(*PAYLOAD).agg((F.count(F.lit(1)) - 1).alias("extra"))
                 .agg(F.coalesce(F.sum("extra"), F.lit(0)).cast("bigint")))
@@ -93,7 +96,7 @@ def hires_quality_scorecard(hires: DataFrame, departments: DataFrame, jobs: Data
         F.count_if(F.col("datetime").isNull()).alias("null_datetime"),
         F.count_if(F.col("department_id").isNull()).alias("null_department"),
         F.count_if(F.col("job_id").isNull()).alias("null_job"),
-        F.count_if(F.col("datetime").isNotNull() & ~is_hire_time("datetime")).alias("bad_datetime"),
+        F.count_if(F.col("datetime").isNotNull() & F.col("__t").isNull()).alias("bad_datetime"),
         F.count_if(F.col("department_id").isNotNull() & ~F.col("has_dep")).alias("orphan_department"),
         F.count_if(F.col("job_id").isNotNull() & ~F.col("has_job")).alias("orphan_job"),
         F.count_if(F.length("name") > 255).alias("long_name"),

@@ -22,12 +22,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirespark.contracts import CONTRACTS, DEPARTMENTS, HIRED_EMPLOYEES, INT32_MAX, INT32_MIN, JOBS
-from hirespark.functions.datetimes import hire_time
+from hirespark.functions.datetimes import with_hire_time
 from hirespark.functions.json_types import python_type_name
+from hirespark.operators.filters import keep_where
 from hirespark.operators.ids import _running_offsets, assign_dense_ids, assign_ids_by_unit
 from hirespark.operators.joins import key_present
+from hirespark.session import materialize
 from hirespark.operators.validation import add_reasons, field, reason_code, typed_value
-from hirespark.sources.batches import parse_envelopes, unpack_entries
+from hirespark.sources.batches import parse_envelopes, spread, unpack_entries
 
 # Accepted-row columns, in the order used to name the first constraint break.
 ROW_COLUMNS = ("name", "datetime", "department_id", "job_id", "job", "department")
@@ -38,28 +40,28 @@ _MAX_LEN = {"name": 255, "job": 255, "department": 255}
 
 
 def envelope_check(batches: DataFrame) -> DataFrame:
-    env = parse_envelopes(batches)
+    env = parse_envelopes(spread(batches, "batch_id"))
     return env.select("batch_id", "table_name", "n_rows", "reason")
 
 
 def validated_entries(batches: DataFrame) -> DataFrame:
     """Entries of passing batches with ``reasons`` (empty array when the row is accepted)."""
-    return add_reasons(unpack_entries(parse_envelopes(batches)))
+    return add_reasons(unpack_entries(parse_envelopes(spread(batches, "batch_id"))))
 
 
 def batch_rows(batches: DataFrame) -> DataFrame:
-    entries = unpack_entries(parse_envelopes(batches))
+    entries = unpack_entries(parse_envelopes(spread(batches, "batch_id")))
     return entries.select("batch_id", "table_name", "idx", "entry_type")
 
 
 def json_row_validation(batches: DataFrame) -> DataFrame:
     v = validated_entries(batches)
-    return v.where(F.size("reasons") > 0).select("batch_id", "idx", "table_name", "reasons")
+    return keep_where(v, F.size("reasons") > 0).select("batch_id", "idx", "table_name", "reasons")
 
 
 def rejected_rows(validated: DataFrame) -> DataFrame:
     """Rejects in the sink's shape: table_name, unit, idx, row_data, reason."""
-    return validated.where(F.size("reasons") > 0).select(
+    return keep_where(validated, F.size("reasons") > 0).select(
         "table_name", F.col("batch_id").cast("string").alias("unit"), F.col("idx").cast("bigint").alias("idx"),
         F.col("raw").alias("row_data"), F.col("reasons").alias("reason"))
 
@@ -88,11 +90,13 @@ def retried_batches(batches: DataFrame) -> DataFrame:
 
 def late_batch_rows(batches: DataFrame) -> DataFrame:
     """Per hire month: rows received in hire batches and their delay in days."""
-    entries = unpack_entries(parse_envelopes(batches)).where(F.col("table_name") == "hired_employees")
+    entries = keep_where(unpack_entries(parse_envelopes(spread(batches, "batch_id"))),
+                         F.col("table_name") == "hired_employees")
     dt = field(F.col("entry"), "datetime")
     text = F.when(python_type_name(dt) == "str", F.try_variant_get(dt, "$", "string"))
-    rows = entries.where(F.col("entry_type") == "object").select(
-        "received_at", F.to_date(hire_time(text)).alias("hire_date")).where(F.col("hire_date").isNotNull())
+    rows = with_hire_time(keep_where(entries, F.col("entry_type") == "object").select("received_at", text.alias("__text")),
+                          "__text", "__t")
+    rows = keep_where(rows.select("received_at", F.to_date("__t").alias("hire_date")), F.col("hire_date").isNotNull())
     delay = F.datediff(F.to_date("received_at"), F.col("hire_date"))
     return rows.groupBy(F.trunc("hire_date", "month").alias("hire_month")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(delay > 30).alias("late_rows"),
@@ -133,11 +137,11 @@ def plan_ingest(batches: DataFrame, departments: DataFrame, jobs: DataFrame, hir
     batch; otherwise a hire batch sees only parent batches received before it
     (ties broken by batch id), as when batches are applied in arrival order.
     """
-    env = parse_envelopes(batches)
+    env = parse_envelopes(spread(batches, "batch_id"))
     validated = add_reasons(unpack_entries(env))
     validated = validated.select("batch_id", "received_at", "table_name", "idx", "entry", "raw", "reasons")
     if checkpoint:
-        validated = validated.checkpoint(eager=True)
+        validated = materialize(validated, "batch-entries")
     typed = _typed(validated)
 
     # Constraint breaks that do not depend on other batches.
@@ -217,11 +221,20 @@ def plan_ingest(batches: DataFrame, departments: DataFrame, jobs: DataFrame, hir
                         .otherwise(0).cast("bigint").alias("rejected")))
 
     loaded = judged.join(gating.select("batch_id"), "batch_id", "left_anti")
+    if checkpoint:
+        loaded = materialize(loaded, "batch-loaded")
+    spark = batches.sparkSession
+    starts = None
+    for name in CONTRACTS:
+        row = spark.range(1).select(F.lit(name).alias("table_name"), F.coalesce(maxima[name], F.lit(0)).alias("start"))
+        starts = row if starts is None else starts.unionByName(row)
+    numbered = assign_ids_by_unit(loaded, ["received_at", "batch_id"], "batch_id", "idx", starts,
+                                  group="table_name")
+    if checkpoint:
+        numbered = materialize(numbered, "batch-numbered")
     new_rows = {}
     for name, contract in CONTRACTS.items():
-        rows = loaded.where(F.col("table_name") == name)
-        numbered = assign_ids_by_unit(rows, ["received_at", "batch_id"], "batch_id", "idx", maxima[name])
-        new_rows[name] = numbered.select(
+        new_rows[name] = numbered.where(F.col("table_name") == name).select(
             "id", *[F.col(c).cast(contract.spec(c).dtype).alias(c) for c in contract.insert_columns])
     return IngestPlan(outcomes=outcomes, rejects=rejected_rows(validated), gating=gating, new_rows=new_rows)
 

@@ -15,7 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirespark.functions.datetimes import hire_time
+from hirespark.functions.datetimes import with_hire_time
+from hirespark.operators.filters import keep_where
 from hirespark.plans import batch_ingest
 
 # Relative standard deviation of the distinct-count sketch; a 5% error bound
@@ -31,7 +32,7 @@ def approx_distinct_names(hires: DataFrame) -> DataFrame:
 
 
 def approx_hire_time_quartiles(hires: DataFrame) -> DataFrame:
-    timed = hires.select("department_id", hire_time("datetime").alias("t")).where(F.col("t").isNotNull())
+    timed = keep_where(with_hire_time(hires.select("department_id", "datetime"), "datetime", "t"), F.col("t").isNotNull())
     q = F.percentile_approx("t", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     return timed.groupBy("department_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "department_id", "n", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"))

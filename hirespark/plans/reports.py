@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirespark.functions.datetimes import hire_time, is_hire_time
+from hirespark.functions.datetimes import with_hire_time
+from hirespark.operators.filters import keep_where
 from hirespark.operators.joins import bounded_broadcast, lookup
 
 QUARTERS = ("Q1", "Q2", "Q3", "Q4")
@@ -39,11 +40,11 @@ def timed_hires(hires: DataFrame, year: int | None = None) -> DataFrame:
     h = hires
     if year is not None:
         h = h.where(F.col("datetime").startswith(f"{year:04d}-"))
-    h = h.select("id", "department_id", "job_id", hire_time("datetime").alias("hired_at"))
-    h = h.where(F.col("hired_at").isNotNull())
+    h = with_hire_time(h.select("id", "department_id", "job_id", "datetime"), "datetime", "hired_at").drop("datetime")
+    ok = F.col("hired_at").isNotNull()
     if year is not None:
-        h = h.where(F.year("hired_at") == F.lit(year))
-    return h
+        ok = ok & (F.year("hired_at") == F.lit(year))
+    return keep_where(h, ok)
 
 
 def with_department(df: DataFrame, departments: DataFrame) -> DataFrame:
@@ -61,7 +62,8 @@ def quarter_counts(df: DataFrame, keys: list) -> DataFrame:
 
 
 def unreadable_dates(hires: DataFrame) -> DataFrame:
-    return hires.where(F.col("datetime").isNotNull() & ~is_hire_time("datetime"))
+    timed = with_hire_time(hires.where(F.col("datetime").isNotNull()), "datetime", "__t")
+    return keep_where(timed, F.col("__t").isNull()).drop("__t")
 
 
 def _empty_when_any(df: DataFrame, blockers: DataFrame) -> DataFrame:

@@ -61,3 +61,17 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str = "stage"):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` does, so later branches and
+    task retries read the same rows instead of recomputing them, but it
+    computes the rows in a single pass and stores them columnar, so a reader
+    that needs a few columns reads only those.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, f"stage-{purpose}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -14,50 +14,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirespark.contracts import CONTRACTS
-from hirespark.functions.json_types import entry_type, python_type_name
+from hirespark.functions.json_types import entry_type_of_name, with_type_name, with_type_names
 
 MAX_BATCH_ROWS = 1000
 ENVELOPE_REASONS = ("invalid_json", "not_object", "missing_table_name", "empty_rows",
                     "rows_not_list", "too_many_rows", "unknown_table")
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` when it arrives in fewer partitions than the cluster has cores.
+
+    Large inputs already come in many file splits and are left alone; a
+    small file of large payloads is spread so the JSON parse uses every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def parse_envelopes(batches: DataFrame, max_rows: int = MAX_BATCH_ROWS) -> DataFrame:
-    """Adds ``doc`` (variant), ``table_name``, ``n_rows`` and ``reason`` (null when the envelope passes)."""
-    doc = F.try_parse_json("payload")
-    df = batches.withColumn("doc", doc)
-    tn_v = F.try_variant_get("doc", "$.table_name", "variant")
-    tn_t = python_type_name(tn_v)
-    rows_v = F.try_variant_get("doc", "$.rows", "variant")
-    rows_t = python_type_name(rows_v)
-    table_name = F.when(tn_t == "str", F.try_variant_get("doc", "$.table_name", "string"))
-    n_rows = F.when(rows_t == "list", F.size(F.try_variant_get("doc", "$.rows", "array<variant>"))).cast("bigint")
-    df = df.withColumn("table_name", table_name).withColumn("n_rows", n_rows)
+    """Adds ``doc`` (variant), ``rows_doc``, ``table_name``, ``n_rows`` and ``reason`` (null when the envelope passes)."""
+    base = [F.col(f"`{c}`") for c in batches.columns]
+    df = batches.select(*base, F.try_parse_json("payload").alias("doc"))
+    df = df.select(*base, "doc", F.try_variant_get("doc", "$.rows", "variant").alias("rows_doc"),
+                   F.try_variant_get("doc", "$.table_name", "variant").alias("__tn"))
+    df = with_type_names(df, {"__doc_t": F.col("doc"), "__rows_t": F.col("rows_doc"), "__tn_t": F.col("__tn")})
+    table_name = F.when(F.col("__tn_t") == "str", F.try_variant_get("__tn", "$", "string"))
+    n_rows = F.when(F.col("__rows_t") == "list", F.json_array_length(F.to_json("rows_doc"))).cast("bigint")
+    df = df.select("*", table_name.alias("table_name"), n_rows.alias("n_rows"))
+    tn_t, rows_t = F.col("__tn_t"), F.col("__rows_t")
     reason = (
         F.when(F.col("doc").isNull(), "invalid_json")
-        .when(python_type_name(F.col("doc")) != "dict", "not_object")
-        .when(tn_v.isNull() | (tn_t == "null") | ((tn_t == "str") & (F.col("table_name") == "")),
+        .when(F.col("__doc_t") != "dict", "not_object")
+        .when(tn_t.isNull() | (tn_t == "null") | ((tn_t == "str") & (F.col("table_name") == "")),
               "missing_table_name")
-        .when(rows_v.isNull() | (rows_t == "null") | (F.col("n_rows") == 0), "empty_rows")
+        .when(rows_t.isNull() | (rows_t == "null") | (F.col("n_rows") == 0), "empty_rows")
         .when(rows_t != "list", "rows_not_list")
         .when(F.col("n_rows") > max_rows, "too_many_rows")
         .when(F.col("table_name").isNull() | ~F.col("table_name").isin(*CONTRACTS), "unknown_table")
     )
-    return df.withColumn("reason", reason)
+    helper = {"__tn", "__doc_t", "__rows_t", "__tn_t"}
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in helper], reason.alias("reason"))
 
 
 def unpack_entries(envelopes: DataFrame) -> DataFrame:
-    """One row per entry of passing batches: batch columns plus ``idx``, ``entry`` and ``raw``."""
-    passing = envelopes.where(F.col("reason").isNull())
+    """One row per entry of passing batches: batch columns plus ``idx``, ``entry`` and ``raw``.
+
+    The entries as variants and as raw text are zipped and exploded together,
+    so each output row carries only its own entry.
+    """
+    passing = envelopes
     raw_rows = F.from_json("payload", "struct<rows: array<string>>").getField("rows")
-    keep = [c for c in passing.columns if c not in ("doc", "payload", "reason")]
-    exploded = passing.select(
-        *keep,
-        raw_rows.alias("__raw_rows"),
-        F.posexplode(F.try_variant_get("doc", "$.rows", "array<variant>")).alias("idx", "entry"))
-    raw = F.try_element_at(F.col("__raw_rows"), F.col("idx") + 1)
+    keep = [c for c in passing.columns if c not in ("doc", "rows_doc", "payload", "reason")]
+    pairs = F.arrays_zip(F.try_variant_get("rows_doc", "$", "array<variant>").alias("entry"), raw_rows.alias("raw"))
+    # Refused batches yield no entries; the verdict is read, not recomputed.
+    pairs = F.when(F.col("reason").isNull(), pairs)
+    exploded = passing.select(*keep, F.posexplode(pairs).alias("idx", "__pair"))
+    exploded = exploded.select(*keep, F.col("idx").cast("int").alias("idx"), F.col("__pair.entry").alias("entry"),
+                               F.col("__pair.raw").alias("__raw"))
+    exploded = with_type_name(exploded, F.col("entry"), "__name")
+    etype = entry_type_of_name("__name")
     # Objects and arrays keep their written text; scalars are re-encoded so
     # strings stay quoted JSON.
-    etype = entry_type(F.col("entry"))
-    raw_json = F.when(etype.isin("object", "array"), raw).otherwise(F.to_json("entry"))
-    return exploded.select(*keep, F.col("idx").cast("int").alias("idx"), "entry",
-                           raw_json.alias("raw"), etype.alias("entry_type"))
+    raw_json = F.when(etype.isin("object", "array"), F.col("__raw")).otherwise(F.to_json("entry"))
+    return exploded.select(*keep, "idx", "entry", raw_json.alias("raw"), etype.alias("entry_type"))
