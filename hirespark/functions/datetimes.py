@@ -50,23 +50,21 @@ def hire_time_parts(text) -> Column:
 def hire_time_from_parts_sql(parts: str) -> str:
     """SQL for the timestamp named by the ``hire_time_parts`` array in column ``parts``.
 
-    Null when the parts name no real date and time: month, day, hour and
-    minute are range-checked by the timestamp constructor, the second and the
-    offset here.
+    The parts are padded into canonical ``yyyy-MM-dd HH:mm:ss.ffffff`` text
+    and cast to ``timestamp_ntz``; the cast yields null for a date or time
+    that does not exist (February 30, hour 24, second 60).  Year 0 and
+    out-of-range offsets are refused here.  Missing time parts are empty
+    strings and pad to zero; the fraction is cut to microseconds.
     """
-    p = f"`{parts}`"
-
-    def num(i: int) -> str:
-        return f"try_cast(try_element_at({p}, {i}) AS INT)"
-
-    def num0(i: int) -> str:
-        return f"coalesce({num(i)}, 0)"
-
-    micros = f"coalesce(try_cast(rpad(substring(try_element_at({p}, 7), 1, 6), 6, '0') AS INT), 0)"
-    seconds = f"CAST(({num0(6)} * 1000000 + {micros}) / 1000000 AS DECIMAL(16,6))"
-    ts = f"try_make_timestamp_ntz({num(1)}, {num(2)}, {num(3)}, {num0(4)}, {num0(5)}, {seconds})"
-    ok = f"{num(1)} >= 1 AND {num0(6)} < 60 AND {num0(8)} < 24 AND {num0(9)} < 60"
-    return f"CASE WHEN {ok} THEN {ts} END"
+    def part(i: int) -> str:
+        return f"try_element_at(`{parts}`, {i})"
+
+    canonical = (f"concat({part(1)}, '-', lpad({part(2)}, 2, '0'), '-', lpad({part(3)}, 2, '0'), ' ', "
+                 f"lpad({part(4)}, 2, '0'), ':', lpad({part(5)}, 2, '0'), ':', lpad({part(6)}, 2, '0'), '.', "
+                 f"rpad(substring({part(7)}, 1, 6), 6, '0'))")
+    ok = (f"try_cast({part(1)} AS INT) >= 1 AND coalesce(try_cast({part(8)} AS INT), 0) < 24 "
+          f"AND coalesce(try_cast({part(9)} AS INT), 0) < 60")
+    return f"CASE WHEN {ok} THEN try_cast({canonical} AS TIMESTAMP_NTZ) END"
 
 
 def with_hire_time(df: DataFrame, text, out: str) -> DataFrame:

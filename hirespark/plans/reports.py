@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hirespark.functions.datetimes import with_hire_time
 from hirespark.operators.filters import keep_where
+from hirespark.sources.batches import spread
 from hirespark.operators.joins import bounded_broadcast, lookup
 
 QUARTERS = ("Q1", "Q2", "Q3", "Q4")
@@ -37,7 +38,7 @@ def timed_hires(hires: DataFrame, year: int | None = None) -> DataFrame:
     With ``year``, only hires whose written date falls in that year; a prefix
     test on the text is added first, which Parquet can evaluate at the scan.
     """
-    h = hires
+    h = spread(hires, "id")
     if year is not None:
         h = h.where(F.col("datetime").startswith(f"{year:04d}-"))
     h = with_hire_time(h.select("id", "department_id", "job_id", "datetime"), "datetime", "hired_at").drop("datetime")
@@ -143,14 +144,22 @@ def departments_above_mean(hires: DataFrame, departments: DataFrame, year: int,
     since counts are integers this never changes which groups pass.
     """
     year = require_year(year)
-    yearly = yearly_department_counts(hires, departments)
-    in_year = yearly.where(F.col("year_hired") == year)
-    mean = in_year.agg(_mean_of(in_year).alias("mean")).scalar()
-    if scope == "year":
-        base = in_year.select("id", "department", "hired")
-    else:
-        base = yearly.groupBy("id", "department").agg(F.sum("hired").cast("bigint").alias("hired"))
-    return base.where(F.col("hired") > mean).orderBy(F.desc("hired"), F.asc_nulls_first("id"))
+    h = with_department(timed_hires(hires), departments)
+    # One pass over the hires: per department group, all-years and in-year counts.
+    in_year = F.year("hired_at") == F.lit(year)
+    groups = h.groupBy(F.col("dept_id").cast("bigint").alias("id"), "department").agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(in_year).alias("in_year"))
+    # The mean runs over the aggregated groups (at most one row per department
+    # plus the unmatched group), so a window over all of them is small.
+    hiring = F.when(F.col("in_year") > 0, F.col("in_year"))
+    everyone = Window.partitionBy()
+    n = F.count(hiring).over(everyone)
+    mean = F.when(n > 0, F.sum(hiring).over(everyone) / n)
+    counted = F.col("in_year") if scope == "year" else F.col("total")
+    # hired > trunc(mean) exactly when hired > mean, since hired is an integer.
+    out = groups.select("id", "department", counted.cast("bigint").alias("hired"), mean.alias("__mean"))
+    return out.where(F.col("hired") > F.floor("__mean")).drop("__mean") \
+        .orderBy(F.desc("hired"), F.asc_nulls_first("id"))
 
 
 def departments_above_mean_every_year(hires: DataFrame, departments: DataFrame) -> DataFrame:
