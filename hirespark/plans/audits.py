@@ -17,6 +17,7 @@ from hirespark.operators.constraints import column_rule_findings, orphan_referen
 from hirespark.operators.filters import keep_where
 from hirespark.operators.joins import key_present
 from hirespark.plans.reports import TIMED_HIRES_SQL
+from hirespark.sources.batches import spread
 
 PAYLOAD = ["name", "datetime", "department_id", "job_id"]
 # Width of the id ranges scanned by one task when looking for gaps.
@@ -85,22 +86,33 @@ def hire_id_gaps(hires: DataFrame) -> DataFrame:
 
 
 def hires_quality_scorecard(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
-    h = with_hire_time(hires, "datetime", "__t")
-    h = key_present(h, departments.select("id"), "department_id", "has_dep")
-    h = key_present(h, jobs.select("id"), "job_id", "has_job")
-    repeated = (hires.groupBy(*PAYLOAD).agg((F.count(F.lit(1)) - 1).alias("extra"))
-                .agg(F.coalesce(F.sum("extra"), F.lit(0)).cast("bigint")))
-    return h.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("name").isNull()).alias("null_name"),
-        F.count_if(F.col("datetime").isNull()).alias("null_datetime"),
-        F.count_if(F.col("department_id").isNull()).alias("null_department"),
-        F.count_if(F.col("job_id").isNull()).alias("null_job"),
-        F.count_if(F.col("datetime").isNotNull() & F.col("__t").isNull()).alias("bad_datetime"),
-        F.count_if(F.col("department_id").isNotNull() & ~F.col("has_dep")).alias("orphan_department"),
-        F.count_if(F.col("job_id").isNotNull() & ~F.col("has_job")).alias("orphan_job"),
-        F.count_if(F.length("name") > 255).alias("long_name"),
-    ).withColumn("repeated", repeated.scalar())
+    """One-row defect profile of the hires table.
+
+    Every counted defect depends only on the four payload columns, so the
+    hires are first grouped on them (partially aggregated, one shuffle); the
+    hire-time parse and the parent lookups then run once per distinct
+    payload, and repeats are each group's rows beyond its first.
+    """
+    groups = spread(hires, "id").groupBy(*PAYLOAD).agg(F.count(F.lit(1)).alias("n"))
+    g = with_hire_time(groups, "datetime", "__t")
+    g = key_present(g, departments.select("id"), "department_id", "has_dep")
+    g = key_present(g, jobs.select("id"), "job_id", "has_job")
+
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("bigint")
+
+    return g.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
+        rows_where(F.col("name").isNull()).alias("null_name"),
+        rows_where(F.col("datetime").isNull()).alias("null_datetime"),
+        rows_where(F.col("department_id").isNull()).alias("null_department"),
+        rows_where(F.col("job_id").isNull()).alias("null_job"),
+        rows_where(F.col("datetime").isNotNull() & F.col("__t").isNull()).alias("bad_datetime"),
+        rows_where(F.col("department_id").isNotNull() & ~F.col("has_dep")).alias("orphan_department"),
+        rows_where(F.col("job_id").isNotNull() & ~F.col("has_job")).alias("orphan_job"),
+        rows_where(F.length("name") > 255).alias("long_name"),
+        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("repeated"),
+    )
 
 
 # ---------------------------------------------------------------------------------------

@@ -21,7 +21,7 @@ ENVELOPE_REASONS = ("invalid_json", "not_object", "missing_table_name", "empty_r
                     "rows_not_list", "too_many_rows", "unknown_table")
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition ``df`` on ``key`` when it arrives in fewer partitions than the cluster has cores.
 
     Large inputs already come in many file splits and are left alone; a
@@ -29,7 +29,7 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
+        return df.repartition(cores, *keys)
     return df
 
 
