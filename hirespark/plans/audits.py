@@ -93,7 +93,7 @@ def hires_quality_scorecard(hires: DataFrame, departments: DataFrame, jobs: Data
     hire-time parse and the parent lookups then run once per distinct
     payload, and repeats are each group's rows beyond its first.
     """
-    groups = spread(hires, "id").groupBy(*PAYLOAD).agg(F.count(F.lit(1)).alias("n"))
+    groups = spread(hires).groupBy(*PAYLOAD).agg(F.count(F.lit(1)).alias("n"))
     g = with_hire_time(groups, "datetime", "__t")
     g = key_present(g, departments.select("id"), "department_id", "has_dep")
     g = key_present(g, jobs.select("id"), "job_id", "has_job")

@@ -38,7 +38,7 @@ def timed_hires(hires: DataFrame, year: int | None = None) -> DataFrame:
     With ``year``, only hires whose written date falls in that year; a prefix
     test on the text is added first, which Parquet can evaluate at the scan.
     """
-    h = spread(hires, "id")
+    h = spread(hires)
     if year is not None:
         h = h.where(F.col("datetime").startswith(f"{year:04d}-"))
     h = with_hire_time(h.select("id", "department_id", "job_id", "datetime"), "datetime", "hired_at").drop("datetime")

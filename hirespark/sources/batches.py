@@ -22,14 +22,16 @@ ENVELOPE_REASONS = ("invalid_json", "not_object", "missing_table_name", "empty_r
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when it arrives in fewer partitions than the cluster has cores.
+    """Repartition ``df`` when it arrives in fewer partitions than the cluster has cores.
 
-    Large inputs already come in many file splits and are left alone; a
-    small file of large payloads is spread so the JSON parse uses every core.
+    Large inputs already come in many file splits and are left alone; a small
+    file of large payloads is spread so parsing uses every core.  With
+    ``keys`` the rows are hash-partitioned on them; without, round-robin,
+    which reads no extra column and cannot be skewed by a hot value.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys)
+        return df.repartition(cores, *keys) if keys else df.repartition(cores)
     return df
 
 
