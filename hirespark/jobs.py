@@ -147,8 +147,8 @@ def hires_quality_scorecard(spark, root) -> DataFrame:
 def _ingest_store(spark, root: str, purpose: str):
     from hirespark.session import scratch_folder
     from hirespark.sources.tables import TableStore
-    store = TableStore(spark, scratch_folder(spark, purpose))
-    return store.seed_from(root, ["departments", "jobs", "hired_employees"])
+    # The inputs are the tables' starting content; loads are written beside them.
+    return TableStore(spark, scratch_folder(spark, purpose), base=root)
 
 
 def batch_envelope_check(spark, root) -> DataFrame:

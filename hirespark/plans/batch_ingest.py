@@ -276,13 +276,11 @@ def run_ingest(batches: DataFrame, store, run_id: str, parents_first: bool = Tru
                        store.read("hired_employees", own), parents_first=parents_first)
     out = f"{store.root}/ingest/{run_id}"
     plan.outcomes.write.mode("overwrite").parquet(f"{out}/outcomes")
-    for name, rows in plan.new_rows.items():
-        rows.write.mode("overwrite").parquet(f"{out}/rows/{name}")
-    plan.rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    append_rejects(spark.read.parquet(f"{out}/rejects"), rejects_root or f"{store.root}/rejects",
-                   run_id if replayable else None)
+    # Rejects and new rows come from frames already written once by the plan,
+    # so they no longer depend on the tables they are appended to.
+    append_rejects(plan.rejects, rejects_root or f"{store.root}/rejects", run_id if replayable else None)
     for name in parent_first():
-        store.write_load(name, spark.read.parquet(f"{out}/rows/{name}"), run_id)
+        store.write_load(name, plan.new_rows[name], run_id)
     return spark.read.parquet(f"{out}/outcomes")
 
 

@@ -10,6 +10,8 @@ of its loads.  Replacing a table rewrites the whole folder in one write.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -17,6 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from hirespark.contracts import CONTRACTS, NAMESPACE
 
 LOAD_COLUMN = "load"
+REPLACE_PREFIX = "replace"
 
 
 def read_input(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
@@ -25,27 +28,62 @@ def read_input(spark: SparkSession, root: str, name: str, columns: list[str] | N
 
 
 class TableStore:
-    """Writable tables under one root folder (shared storage on a cluster)."""
+    """Writable tables under one root folder (shared storage on a cluster).
+
+    With ``base``, a folder of input tables (``<base>/<table>.parquet``), each
+    table starts as that input plus the loads written here, so a job can
+    append to a large table without copying it.  Replacing a table writes a
+    load whose key starts with ``replace``; from then on the base is no longer
+    part of the table.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base.rstrip("/") if base else None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{NAMESPACE}/{name}"
 
+    def _own(self, name: str) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path(name))
+        except AnalysisException:
+            return None
+
     def read(self, name: str, exclude_loads: list[str] | None = None) -> DataFrame:
         contract = CONTRACTS.get(name)
+        own = self._own(name)
+        loads = set()
+        if own is not None:
+            for f in own.inputFiles():
+                m = re.search(rf"/{LOAD_COLUMN}=([^/]+)/", f)
+                if m:
+                    loads.add(m.group(1))
+        parts = []
+        if self.base and not any(k.startswith(REPLACE_PREFIX) for k in loads):
+            parts.append(read_input(self.spark, self.base, name))
+        if own is not None:
+            if exclude_loads:
+                own = own.where(~F.col(LOAD_COLUMN).isin(*exclude_loads))
+            parts.append(own)
+        if not parts:
+            if contract is None:
+                raise FileNotFoundError(self.path(name))
+            return self.spark.createDataFrame([], contract.schema)
+        cols = contract.column_names if contract else [c for c in parts[-1].columns if c != LOAD_COLUMN]
+        out = parts[0].select(*cols)
+        for p in parts[1:]:
+            out = out.unionByName(p.select(*cols))
+        return out
+
+    def read_load(self, name: str, load: str) -> DataFrame:
+        """The rows written by one load of the table."""
+        contract = CONTRACTS[name]
         try:
-            df = self.spark.read.parquet(self.path(name))
+            return self.spark.read.parquet(f"{self.path(name)}/{LOAD_COLUMN}={load}").select(*contract.column_names)
         except AnalysisException:
-            if contract is None:
-                raise
             return self.spark.createDataFrame([], contract.schema)
-        if exclude_loads:
-            df = df.where(~F.col(LOAD_COLUMN).isin(*exclude_loads))
-        cols = contract.column_names if contract else [c for c in df.columns if c != LOAD_COLUMN]
-        return df.select(*cols)
 
     def write_load(self, name: str, df: DataFrame, load: str) -> None:
         """Write ``df`` as load ``load`` of the table, replacing only that load."""
@@ -53,7 +91,8 @@ class TableStore:
 
     def replace(self, name: str, df: DataFrame, load: str) -> None:
         """Replace the whole table with ``df``."""
-        (df.withColumn(LOAD_COLUMN, F.lit(load)).write.mode("overwrite")
+        key = load if load.startswith(REPLACE_PREFIX) else f"{REPLACE_PREFIX}-{load}"
+        (df.withColumn(LOAD_COLUMN, F.lit(key)).write.mode("overwrite")
          .partitionBy(LOAD_COLUMN).parquet(self.path(name)))
 
     def seed(self, name: str, df: DataFrame) -> None:
