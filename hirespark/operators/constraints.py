@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirespark.contracts import INT32_MAX, INT32_MIN, TableContract
-from hirespark.operators.joins import key_present
+from hirespark.operators.joins import bounded_broadcast, key_present
 
 
 def out_of_int32(c: Column) -> Column:
@@ -70,6 +70,10 @@ def orphan_references(df: DataFrame, contract: TableContract, parents: dict[str,
 
 
 def gate_units(rows: DataFrame, violations: DataFrame, unit: str) -> DataFrame:
-    """Rows of units with no violation: one broken row voids its whole unit."""
-    bad = violations.select(unit).distinct()
+    """Rows of units with no violation: one broken row voids its whole unit.
+
+    The voided units (one row each) are broadcast after a size check, so a
+    unit holding most of the rows never funnels through one shuffle partition.
+    """
+    bad = bounded_broadcast(violations.select(unit).distinct())
     return rows.join(bad, unit, "left_anti")

@@ -18,15 +18,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirespark.contracts import CONTRACTS, DEPARTMENTS, HIRED_EMPLOYEES, INT32_MAX, INT32_MIN, JOBS
 from hirespark.functions.datetimes import with_hire_time
 from hirespark.functions.json_types import python_type_name
+from hirespark.operators.constraints import gate_units
 from hirespark.operators.filters import keep_where
 from hirespark.operators.ids import _running_offsets, assign_dense_ids, assign_ids_by_unit
-from hirespark.operators.joins import bounded_broadcast, key_present
+from hirespark.operators.joins import key_present
 from hirespark.session import materialize
 from hirespark.operators.validation import add_reasons, field, reason_code, typed_value
 from hirespark.sources.batches import parse_envelopes, spread, unpack_entries
@@ -220,7 +221,7 @@ def plan_ingest(batches: DataFrame, departments: DataFrame, jobs: DataFrame, hir
                         F.when(F.col("reason").isNull(), F.coalesce("rejected", F.lit(0)))
                         .otherwise(0).cast("bigint").alias("rejected")))
 
-    loaded = judged.join(bounded_broadcast(gating.select("batch_id")), "batch_id", "left_anti")
+    loaded = gate_units(judged, gating, "batch_id")
     if checkpoint:
         loaded = materialize(loaded, "batch-loaded")
     spark = batches.sparkSession

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
 
 from hirespark.operators.ids import assign_dense_ids, assign_ids_by_unit
 
