@@ -184,15 +184,15 @@ def late_batch_rows(spark, root) -> DataFrame:
     return batch_ingest.late_batch_rows(read_input(spark, root, "insert_batches"))
 
 
-def _plan(spark, root, parents_first: bool = True):
+def _plan(spark, root, parents_first: bool = True, with_ids: bool = True):
     from hirespark.plans import batch_ingest
     b, d, j, h = _t(spark, root, "insert_batches", "departments", "jobs", "hired_employees")
-    return batch_ingest.plan_ingest(b, d, j, h, parents_first=parents_first)
+    return batch_ingest.plan_ingest(b, d, j, h, parents_first=parents_first, with_ids=with_ids)
 
 
 def batch_unit_gating(spark, root) -> DataFrame:
     """Batches voided whole by a constraint break, with the first break."""
-    return _plan(spark, root).gating
+    return _plan(spark, root, with_ids=False).gating
 
 
 def accepted_rows_projection(spark, root) -> DataFrame:
@@ -210,7 +210,7 @@ def json_batch_ingest(spark, root, run_id: str = "batch-ingest") -> DataFrame:
 def batch_load_summary(spark, root) -> DataFrame:
     """Per target table: batches by outcome and rows inserted and rejected."""
     from hirespark.plans import batch_ingest
-    return batch_ingest.batch_load_summary(_plan(spark, root).outcomes)
+    return batch_ingest.batch_load_summary(_plan(spark, root, with_ids=False).outcomes)
 
 
 def reject_quarantine(spark, root) -> DataFrame:

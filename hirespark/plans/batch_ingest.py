@@ -30,7 +30,7 @@ from hirespark.operators.ids import _running_offsets, assign_dense_ids, assign_i
 from hirespark.operators.joins import key_present
 from hirespark.session import materialize
 from hirespark.operators.validation import add_reasons, field, reason_code, typed_value
-from hirespark.sources.batches import parse_envelopes, spread, unpack_entries
+from hirespark.sources.batches import parse_batches, parse_envelopes, spread, unpack_entries
 
 # Accepted-row columns, in the order used to name the first constraint break.
 ROW_COLUMNS = ("name", "datetime", "department_id", "job_id", "job", "department")
@@ -131,14 +131,21 @@ class IngestPlan:
 
 
 def plan_ingest(batches: DataFrame, departments: DataFrame, jobs: DataFrame, hires: DataFrame,
-                parents_first: bool = True, checkpoint: bool = True) -> IngestPlan:
+                parents_first: bool = True, checkpoint: bool = True, with_ids: bool = True) -> IngestPlan:
     """Lazily plan the ingest of ``batches`` against the current tables.
 
     With ``parents_first`` every loaded parent batch counts before any hire
     batch; otherwise a hire batch sees only parent batches received before it
     (ties broken by batch id), as when batches are applied in arrival order.
+    Without ``with_ids`` the new rows are not numbered (``new_rows`` is
+    empty), for callers that need only outcomes or gating.
     """
-    env = parse_envelopes(spread(batches, "batch_id"))
+    # One parse of the payloads: envelopes, the rows variant and the raw entry
+    # texts are staged together; entries and per-batch outcomes both read it.
+    env = parse_batches(spread(batches, "batch_id")).select(
+        "batch_id", "received_at", "table_name", "n_rows", "reason", "rows_doc", "raw_rows")
+    if checkpoint:
+        env = materialize(env, "batch-envelopes")
     validated = add_reasons(unpack_entries(env))
     validated = validated.select("batch_id", "received_at", "table_name", "idx", "entry", "raw", "reasons")
     if checkpoint:
@@ -221,6 +228,9 @@ def plan_ingest(batches: DataFrame, departments: DataFrame, jobs: DataFrame, hir
                         F.when(F.col("reason").isNull(), F.coalesce("rejected", F.lit(0)))
                         .otherwise(0).cast("bigint").alias("rejected")))
 
+    rejects = rejected_rows(validated)
+    if not with_ids:
+        return IngestPlan(outcomes=outcomes, rejects=rejects, gating=gating, new_rows={})
     loaded = gate_units(judged, gating, "batch_id")
     if checkpoint:
         loaded = materialize(loaded, "batch-loaded")
@@ -237,7 +247,7 @@ def plan_ingest(batches: DataFrame, departments: DataFrame, jobs: DataFrame, hir
     for name, contract in CONTRACTS.items():
         new_rows[name] = numbered.where(F.col("table_name") == name).select(
             "id", *[F.col(c).cast(contract.spec(c).dtype).alias(c) for c in contract.insert_columns])
-    return IngestPlan(outcomes=outcomes, rejects=rejected_rows(validated), gating=gating, new_rows=new_rows)
+    return IngestPlan(outcomes=outcomes, rejects=rejects, gating=gating, new_rows=new_rows)
 
 
 def _parents_before(batches: DataFrame, loaded_parent_rows: DataFrame) -> DataFrame:

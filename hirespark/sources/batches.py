@@ -60,6 +60,18 @@ def parse_envelopes(batches: DataFrame, max_rows: int = MAX_BATCH_ROWS) -> DataF
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in helper], reason.alias("reason"))
 
 
+def parse_batches(batches: DataFrame, max_rows: int = MAX_BATCH_ROWS) -> DataFrame:
+    """Envelopes plus, for passing batches, ``raw_rows``: each entry's JSON text.
+
+    Everything later steps need from the payload comes out of this one pass
+    (the variant of ``rows`` and the raw entry texts), so a caller can stage
+    the result once and drop the payload.
+    """
+    env = parse_envelopes(batches, max_rows)
+    raw = F.from_json("payload", "struct<rows: array<string>>").getField("rows")
+    return env.withColumn("raw_rows", F.when(F.col("reason").isNull(), raw))
+
+
 def unpack_entries(envelopes: DataFrame) -> DataFrame:
     """One row per entry of passing batches: batch columns plus ``idx``, ``entry`` and ``raw``.
 
@@ -67,8 +79,11 @@ def unpack_entries(envelopes: DataFrame) -> DataFrame:
     so each output row carries only its own entry.
     """
     passing = envelopes
-    raw_rows = F.from_json("payload", "struct<rows: array<string>>").getField("rows")
-    keep = [c for c in passing.columns if c not in ("doc", "rows_doc", "payload", "reason")]
+    if "raw_rows" in passing.columns:
+        raw_rows = F.col("raw_rows")
+    else:
+        raw_rows = F.from_json("payload", "struct<rows: array<string>>").getField("rows")
+    keep = [c for c in passing.columns if c not in ("doc", "rows_doc", "payload", "reason", "raw_rows")]
     pairs = F.arrays_zip(F.try_variant_get("rows_doc", "$", "array<variant>").alias("entry"), raw_rows.alias("raw"))
     # Refused batches yield no entries; the verdict is read, not recomputed.
     pairs = F.when(F.col("reason").isNull(), pairs)
