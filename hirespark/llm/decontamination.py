@@ -5,8 +5,8 @@
 2. A randomised singular value decomposition of TF-IDF passages, of the items
    and of a bounded sample of documents, gives a latent space.  Its products
    are summed over Spark tasks.
-3. Every passage of every document is projected, and those near an item by
-   cosine are candidates.
+3. Every passage of every document is projected.  Those near an item by cosine
+   that also carry a fair part of its weight are candidates.
 4. A candidate counts if the longest common subsequence of words covers enough
    of the item, or somewhat less of it and also the item's answer, its last
    sentence.
@@ -34,7 +34,8 @@ COMMON = 0.05                # share of documents above which a word carries no
 BLOCK = 256                  # items of one latent space
 EXTRA_RANK = 32              # dimensions beyond one for each item
 SAMPLE_DOCUMENTS = 4_000     # documents whose passages shape the space
-NEAR_COSINE = 0.35
+NEAR_COSINE = 0.2
+COVERED = 0.25               # length of a passage along an item, as a share of the item's own length
 SAME, PARAPHRASE = 0.6, 0.45  # share of the item's words in the common subsequence, without and with the answer
 MIN_WORDS = 8
 
@@ -53,13 +54,14 @@ class Item:
 
 @dataclass
 class Space:
-    """A latent space: weight and basis row of each known word hash, and its items' unit vectors."""
+    """A latent space: weight and basis row of each known word hash, and its items' unit vectors and lengths."""
 
     items: list[Item]
     hashes: np.ndarray
     weights: np.ndarray
     basis: np.ndarray
     vectors: np.ndarray
+    lengths: np.ndarray
 
 
 def lower_words(text: str) -> list[str]:
@@ -193,7 +195,8 @@ def fit_spaces(docs: DataFrame, benchmark: DataFrame) -> list[Space]:
             sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share)
         basis = latent_basis(sample, hashes, weights, own)
         vectors = own @ basis
-        spaces.append(Space(items, hashes, weights, basis, vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)))
+        lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
+        spaces.append(Space(items, hashes, weights, basis, vectors / lengths[:, None], lengths))
     return spaces
 
 
@@ -217,9 +220,9 @@ def leaks_in(piece: TextSlice, spaces: list[Space]) -> dict[tuple[int, int], tup
     for space in spaces:
         p = passages_of(words, space.hashes, space.weights)
         latent = p.project(space.weights, space.basis)
-        latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-        cosine = latent @ space.vectors.T
-        for at, which in zip(*np.nonzero(cosine >= NEAR_COSINE)):
+        along = latent @ space.vectors.T
+        cosine = along / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+        for at, which in zip(*np.nonzero((cosine >= NEAR_COSINE) & (along >= COVERED * space.lengths))):
             document, item = int(p.document[at]), space.items[which]
             start = int(words.first[document] + p.number[at] * STEP)
             low = max(int(words.first[document]), start - len(item.words))
