@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirespark.plans import audits, reports
-from hirespark.sources.tables import read_input
+from hirespark.sources.tables import read_input, stream_path
 
 DEFAULT_YEAR = 2021
 
@@ -350,7 +350,7 @@ def _batch_stream_run(spark, root, purpose: str, year: int = DEFAULT_YEAR):
     from hirespark.streaming.batch_stream import BatchStreamIngest, batch_stream
     store = _ingest_store(spark, root, purpose)
     ingest = BatchStreamIngest(store, f"{store.root}/stream-checkpoint", year=year)
-    ingest.run(batch_stream(spark, root, glob="insert_batches.parquet"))
+    ingest.run(batch_stream(spark, stream_path(root, "insert_batches")))
     return ingest
 
 
@@ -376,7 +376,7 @@ def _monitor(spark, root, purpose: str, build) -> DataFrame:
     from hirespark.streaming.batch_stream import batch_stream
     from hirespark.streaming.monitors import latest_result, run_to_table
     folder = scratch_folder(spark, purpose)
-    run_to_table(build(batch_stream(spark, root, glob="insert_batches.parquet")), f"{folder}/result",
+    run_to_table(build(batch_stream(spark, stream_path(root, "insert_batches"))), f"{folder}/result",
                  f"{folder}/checkpoint")
     return latest_result(spark, f"{folder}/result")
 
@@ -398,7 +398,7 @@ def landing_stream_load(spark, root) -> DataFrame:
     from hirespark.streaming.landing_stream import LandingStreamLoad, landing_line_stream
     store = _ingest_store(spark, root, "landing-stream")
     loader = LandingStreamLoad(store, f"{store.root}/stream-checkpoint")
-    loader.run(landing_line_stream(spark, root, glob="landing_lines.parquet"))
+    loader.run(landing_line_stream(spark, stream_path(root, "landing_lines")))
     return loader.reports()
 
 

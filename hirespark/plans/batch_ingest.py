@@ -16,6 +16,7 @@ entries are checkpointed once so the branches do not parse payloads again.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -269,27 +270,27 @@ def _parents_before(batches: DataFrame, loaded_parent_rows: DataFrame) -> DataFr
 
 
 def run_ingest(batches: DataFrame, store, run_id: str, parents_first: bool = True,
-               rejects_root: str | None = None, replayable: bool = False) -> DataFrame:
+               rejects_root: str | None = None) -> DataFrame:
     """Ingest ``batches`` into ``store`` and return the per-batch outcomes.
 
     The plan is computed from the tables as they stand, its outcomes and new
     rows are written under the store's ``ingest/<run_id>`` folder, rejects are
-    appended to the rejects sink, and finally the new rows are appended to
-    their tables, parents first.  Rewriting the same ``run_id`` replaces that
-    run's loads rather than adding them twice.
+    written to the rejects sink, and finally the new rows are appended to
+    their tables, parents first.  Running the same ``run_id`` again gives the
+    same tables, ids and rejects as running it once.
     """
     from hirespark.contracts import parent_first
     from hirespark.sources.rejects import append_rejects
 
     spark = batches.sparkSession
-    own = [run_id] if replayable else None
+    own = [run_id]  # what an earlier attempt of this run loaded does not count
     plan = plan_ingest(batches, store.read("departments", own), store.read("jobs", own),
                        store.read("hired_employees", own), parents_first=parents_first)
     out = f"{store.root}/ingest/{run_id}"
     plan.outcomes.write.mode("overwrite").parquet(f"{out}/outcomes")
     # Rejects and new rows come from frames already written once by the plan,
     # so they no longer depend on the tables they are appended to.
-    append_rejects(plan.rejects, rejects_root or f"{store.root}/rejects", run_id if replayable else None)
+    append_rejects(plan.rejects, rejects_root or f"{store.root}/rejects", run_id)
     for name in parent_first():
         store.write_load(name, plan.new_rows[name], run_id)
     return spark.read.parquet(f"{out}/outcomes")
@@ -312,8 +313,7 @@ def batch_load_summary(outcomes: DataFrame) -> DataFrame:
     return full.fillna(0, ["batches", "loaded", "voided", "refused", "inserted", "rejected"])
 
 
-def replay_voided(batches: DataFrame, store, outcomes: DataFrame, run_prefix: str,
-                  max_rounds: int = 20) -> DataFrame:
+def replay_voided(batches: DataFrame, store, outcomes: DataFrame, run_prefix: str) -> DataFrame:
     """Re-apply voided hire batches, round after round, until a round loads nothing.
 
     After parent rows arrive (for example from a landing load of departments
@@ -326,7 +326,7 @@ def replay_voided(batches: DataFrame, store, outcomes: DataFrame, run_prefix: st
     pending = outcomes.where((F.col("status") == "voided") & (F.col("table_name") == HIRED_EMPLOYEES.name)) \
         .select("batch_id")
     rounds = []
-    for r in range(1, max_rounds + 1):
+    for r in itertools.count(1):
         todo = batches.join(pending, "batch_id", "left_semi")
         tried = todo.count()
         if tried == 0:

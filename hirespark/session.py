@@ -43,19 +43,15 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(or call ensure_checkpoint_dir for local runs)")
-    spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the configured checkpoint folder, or ``fallback`` when none is set."""
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
+    if not (spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()):
         os.makedirs(fallback, exist_ok=True)
-        spark.conf.set(CHECKPOINT_CONF, fallback)
-        root = fallback
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        spark.sparkContext.setCheckpointDir(fallback)
+    return checkpoint_root(spark)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

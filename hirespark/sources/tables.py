@@ -2,16 +2,15 @@
 
 ``read_input`` reads a table from a folder of inputs laid out as
 ``<root>/<table>.parquet`` (a file or folder).  ``TableStore`` holds writable
-tables under ``<root>/migration_tables/<table>/``; each load writes its own
-``load=<key>`` sub-folder, so rewriting one load (for example when a stream
-replays a micro-batch) replaces just that load, and a table read is the union
-of its loads.  Replacing a table rewrites the whole folder in one write.
+tables under ``<root>/migration_tables/<table>/``.  A table has versions: each
+load adds its own ``load=<key>`` sub-folder to the current one, so rewriting a
+load (for example when a stream replays a micro-batch) replaces just that load.
+Replacing a table writes a new version and then publishes its number, so a
+reader sees the old table or the new one, also after a crash in between.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -19,7 +18,16 @@ from pyspark.sql.utils import AnalysisException
 from hirespark.contracts import CONTRACTS, NAMESPACE
 
 LOAD_COLUMN = "load"
-REPLACE_PREFIX = "replace"
+
+
+def read_if_written(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet folder at ``path``, or None (an empty frame of ``schema``) if nothing was written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema) if schema else None
 
 
 def read_input(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
@@ -27,14 +35,21 @@ def read_input(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
+def stream_path(root: str, name: str) -> str:
+    """Path pattern under which a stream finds an input table, be it one file or a folder of files.
+
+    The file stream refuses the plain path of a single file, but not a pattern.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 class TableStore:
     """Writable tables under one root folder (shared storage on a cluster).
 
     With ``base``, a folder of input tables (``<base>/<table>.parquet``), each
     table starts as that input plus the loads written here, so a job can
-    append to a large table without copying it.  Replacing a table writes a
-    load whose key starts with ``replace``; from then on the base is no longer
-    part of the table.
+    append to a large table without copying it.  Once a table is replaced, the
+    base is no longer part of it.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
@@ -42,26 +57,20 @@ class TableStore:
         self.root = root.rstrip("/")
         self.base = base.rstrip("/") if base else None
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{NAMESPACE}/{name}"
+    def _version(self, name: str) -> int:
+        published = read_if_written(self.spark, f"{self.root}/{NAMESPACE}/{name}/published")
+        return 0 if published is None else published.agg(F.max("version")).first()[0] or 0
 
-    def _own(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path(name))
-        except AnalysisException:
-            return None
+    def path(self, name: str) -> str:
+        """Folder of the table's current version."""
+        return f"{self.root}/{NAMESPACE}/{name}/version-{self._version(name)}"
 
     def read(self, name: str, exclude_loads: list[str] | None = None) -> DataFrame:
         contract = CONTRACTS.get(name)
-        own = self._own(name)
-        loads = set()
-        if own is not None:
-            for f in own.inputFiles():
-                m = re.search(rf"/{LOAD_COLUMN}=([^/]+)/", f)
-                if m:
-                    loads.add(m.group(1))
+        version = self._version(name)
+        own = read_if_written(self.spark, f"{self.root}/{NAMESPACE}/{name}/version-{version}")
         parts = []
-        if self.base and not any(k.startswith(REPLACE_PREFIX) for k in loads):
+        if self.base and not version:
             parts.append(read_input(self.spark, self.base, name))
         if own is not None:
             if exclude_loads:
@@ -80,20 +89,18 @@ class TableStore:
     def read_load(self, name: str, load: str) -> DataFrame:
         """The rows written by one load of the table."""
         contract = CONTRACTS[name]
-        try:
-            return self.spark.read.parquet(f"{self.path(name)}/{LOAD_COLUMN}={load}").select(*contract.column_names)
-        except AnalysisException:
-            return self.spark.createDataFrame([], contract.schema)
+        rows = read_if_written(self.spark, f"{self.path(name)}/{LOAD_COLUMN}={load}")
+        return self.spark.createDataFrame([], contract.schema) if rows is None else rows.select(*contract.column_names)
 
     def write_load(self, name: str, df: DataFrame, load: str) -> None:
         """Write ``df`` as load ``load`` of the table, replacing only that load."""
         df.write.mode("overwrite").parquet(f"{self.path(name)}/{LOAD_COLUMN}={load}")
 
     def replace(self, name: str, df: DataFrame, load: str) -> None:
-        """Replace the whole table with ``df``."""
-        key = load if load.startswith(REPLACE_PREFIX) else f"{REPLACE_PREFIX}-{load}"
-        (df.withColumn(LOAD_COLUMN, F.lit(key)).write.mode("overwrite")
-         .partitionBy(LOAD_COLUMN).parquet(self.path(name)))
+        """Replace the whole table with ``df``, or leave it as it is if the write fails."""
+        table, version = f"{self.root}/{NAMESPACE}/{name}", self._version(name) + 1
+        df.write.mode("overwrite").parquet(f"{table}/version-{version}/{LOAD_COLUMN}={load}")
+        self.spark.range(version, version + 1, 1, 1).toDF("version").write.mode("append").parquet(f"{table}/published")
 
     def seed(self, name: str, df: DataFrame) -> None:
         self.replace(name, df, "seed")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from hirespark import jobs
 from hirespark.plans import batch_ingest
-from hirespark.sources.tables import TableStore, read_input
+from hirespark.sources.tables import TableStore, read_input, stream_path
 from hirespark.streaming.batch_stream import BatchStreamIngest, batch_stream
 from hirespark.streaming.monitors import intake_by_hour, latest_result, run_to_table
 
@@ -57,14 +58,25 @@ def test_restart_gives_the_same_result(spark, small_dir, workdir):
 def test_stream_outcomes_equal_arrival_order_batch_job(spark, small_dir, workdir):
     store = _seeded(spark, small_dir, f"{workdir}/s")
     ingest = BatchStreamIngest(store, f"{workdir}/s-ckpt")
-    ingest.run(batch_stream(spark, small_dir, glob="insert_batches.parquet"))
+    ingest.run(batch_stream(spark, stream_path(small_dir, "insert_batches")))
     b, d, j, h = (read_input(spark, small_dir, n) for n in ("insert_batches", "departments", "jobs", "hired_employees"))
     want = sorted(map(tuple, batch_ingest.plan_ingest(b, d, j, h, parents_first=False).outcomes.collect()))
     assert sorted(map(tuple, ingest.outcomes().collect())) == want
 
 
 def test_intake_by_hour_counts_every_batch(spark, small_dir, workdir):
-    run_to_table(intake_by_hour(batch_stream(spark, small_dir, glob="insert_batches.parquet")),
+    run_to_table(intake_by_hour(batch_stream(spark, stream_path(small_dir, "insert_batches"))),
                  f"{workdir}/out", f"{workdir}/ckpt")
     got = latest_result(spark, f"{workdir}/out")
     assert got.agg(F.sum("batches")).first()[0] == read_input(spark, small_dir, "insert_batches").count()
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir, workdir):
+    for name in ("insert_batches", "landing_lines"):
+        read_input(spark, small_dir, name).repartition(3).write.parquet(f"{workdir}/{name}.parquet")
+    for name in ("departments", "jobs", "hired_employees"):
+        read_input(spark, small_dir, name).write.parquet(f"{workdir}/{name}.parquet")
+    # The other streaming jobs read through the same two functions.
+    for job in (jobs.streaming_intake_by_hour, jobs.landing_stream_load, jobs.json_batch_stream_ingest):
+        want, got = (sorted(map(str, job(spark, folder).collect())) for folder in (small_dir, workdir))
+        assert want and got == want, job.__name__
