@@ -197,9 +197,9 @@ def score_texts(docs: DataFrame, held_out: str) -> DataFrame:
     counts = materialize(corpus_counts(rows.where("not held_out")), "corpus-counts")
     words = counts.where("kind = 0").select("key", F.col("n").alias("count"))
     n, v = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    common = words.where(F.col("count") >= max(1.0, n / COMMON_WORDS)).toPandas().sort_values("key")
+    common = words.where(F.col("count") >= max(1.0, n / COMMON_WORDS)).toArrow().to_pandas().sort_values("key")
     common_keys, common_logs = common["key"].to_numpy(np.int64), np.log10(common["count"].to_numpy(np.float64) + 0.1)
-    tree = SuffixTree(tree_states(counts).toPandas())
+    tree = SuffixTree(tree_states(counts).toArrow().to_pandas())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batches):

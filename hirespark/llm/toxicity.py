@@ -98,7 +98,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
     in_toxic, in_others = F.col("toxic") / total.toxic, F.col("others") / total.others
     everywhere = (F.col("toxic") + F.col("others")) / (total.toxic + total.others)
     apart = (in_toxic - in_others) ** 2 / (everywhere * (1 - everywhere) + 1e-3)
-    best = counts.where("bucket >= 0").orderBy(apart.desc(), "bucket").limit(MAX_FEATURES).toPandas()
+    best = counts.where("bucket >= 0").orderBy(apart.desc(), "bucket").limit(MAX_FEATURES).toArrow().to_pandas()
     ratio = np.log((best.toxic + 1) / (total.toxic + 2)) - np.log((best.others + 1) / (total.others + 2))
     features = dict(zip(best.bucket.tolist(), range(len(best))))
     wanted = np.zeros(1 << BUCKET_BITS, bool)
@@ -111,7 +111,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
             held = pa.ListArray.from_arrays(pa.array(ends), pa.array([features[b] for b in bucket.tolist()], pa.int32()))
             yield pa.RecordBatch.from_arrays([piece.rows.column("toxic"), held], names=["toxic", "held"])
 
-    sample = rows.mapInArrow(vectors, "toxic int, held array<int>").toPandas()
+    sample = rows.mapInArrow(vectors, "toxic int, held array<int>").toArrow().to_pandas()
     x = np.zeros((len(sample), len(best)), np.float32)
     for row, held in enumerate(sample.held):
         x[row, held] = ratio.to_numpy()[held]
