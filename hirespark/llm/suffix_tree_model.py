@@ -35,7 +35,7 @@ DEPTH = 6                 # bytes of the longest context
 MIN_SHARE = 1e-6          # of all training bytes, for a context to be a state
 MIN_DIVERGENCE = 0.002    # nats for each occurrence, against the context one byte shorter
 COMMON_WORDS = 1_000_000
-TALLY_SIZE = 1 << 21      # distinct keys that a task holds before it passes them on
+TALLY_SIZE = 1 << 20      # distinct keys that a task holds before it passes them on
 
 _END = 10                 # closes every text, and fills the context of its first bytes
 _END_WORD = np.uint64(0)  # key of the end mark among the word hashes
