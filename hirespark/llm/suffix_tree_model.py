@@ -36,6 +36,7 @@ MIN_SHARE = 1e-6          # of all training bytes, for a context to be a state
 MIN_DIVERGENCE = 0.002    # nats for each occurrence, against the context one byte shorter
 COMMON_WORDS = 1_000_000
 TALLY_SIZE = 1 << 20      # distinct keys that a task holds before it passes them on
+SLICE_BYTES = 1 << 19     # text handled at once; every byte takes about 100 bytes of arrays
 
 _END = 10                 # closes every text, and fills the context of its first bytes
 _END_WORD = np.uint64(0)  # key of the end mark among the word hashes
@@ -116,7 +117,7 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = Tally(0), Tally(1)
-        for piece in text_slices(batches):
+        for piece in text_slices(batches, slice_bytes=SLICE_BYTES):
             words = words_of(piece)
             ends = np.full(len(piece.offsets) - 1, _END_WORD)
             yield from tallies[0].add(np.concatenate([words.hashes, ends]))
@@ -131,9 +132,15 @@ def tree_states(counts: DataFrame) -> DataFrame:
     """Kept contexts with their next bytes: level, pair (context and next byte), n, and total of the context."""
     grams = counts.where("kind = 1")
     all_bytes = grams.agg(F.sum("n")).first()[0] or 0
-    levels = F.explode(F.array(*(F.struct(F.lit(d).alias("level"), F.col("key").bitwiseAND(_low_bytes(d + 1)).alias("pair"))
-                                 for d in range(DEPTH + 1)))).alias("at")
-    pairs = grams.select(levels, "n").groupBy("at.level", "at.pair").agg(F.sum("n").alias("n"))
+
+    def of_levels(grams: DataFrame, levels: range) -> DataFrame:
+        at = F.explode(F.array(*(F.struct(F.lit(d).alias("level"), F.col("key").bitwiseAND(_low_bytes(d + 1)).alias("pair"))
+                                 for d in levels))).alias("at")
+        return grams.select(at, "n").groupBy("at.level", "at.pair").agg(F.sum("n").alias("n"))
+
+    # Short contexts are few, so they are counted from their own totals and not once more from every long one.
+    short = grams.groupBy(F.col("key").bitwiseAND(_low_bytes(DEPTH // 2 + 1)).alias("key")).agg(F.sum("n").alias("n"))
+    pairs = of_levels(short, range(DEPTH // 2 + 1)).unionByName(of_levels(grams, range(DEPTH // 2 + 1, DEPTH + 1)))
     pairs = pairs.withColumn("context", F.shiftrightunsigned("pair", 8))
     totals = pairs.groupBy("level", "context").agg(F.sum("n").alias("total")).where(F.col("total") >= MIN_SHARE * all_bytes)
     # Rarer pairs are left to the smoothing, so at most 16 / MIN_SHARE pairs of a level stay.
@@ -202,7 +209,7 @@ def score_texts(docs: DataFrame, held_out: str) -> DataFrame:
     tree = SuffixTree(tree_states(counts).toArrow().to_pandas())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_slices(batches):
+        for piece in text_slices(batches, slice_bytes=SLICE_BYTES):
             words = words_of(piece)
             symbols = symbols_of(piece, words)
             codes, which = np.unique(symbols.codes, return_inverse=True)
