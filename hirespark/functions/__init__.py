@@ -2,10 +2,10 @@
 
 from hirespark.functions.csv_fields import NULL_TOKENS, csv_fields, integer_text, is_null_token
 from hirespark.functions.datetimes import HIRE_TIME_PATTERN, hire_time_parts, with_hire_time
-from hirespark.functions.json_types import json_type, python_type_name, with_type_names
+from hirespark.functions.json_types import json_type, with_type_names
 
 __all__ = [
     "HIRE_TIME_PATTERN", "hire_time_parts", "with_hire_time",
-    "json_type", "python_type_name", "with_type_names",
+    "json_type", "with_type_names",
     "NULL_TOKENS", "csv_fields", "integer_text", "is_null_token",
 ]

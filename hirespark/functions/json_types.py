@@ -58,22 +58,6 @@ def with_type_name(df: DataFrame, value: Column, out: str) -> DataFrame:
     return with_type_names(df, {out: value})
 
 
-def python_type_name(value: Column) -> Column:
-    """Short type name of one variant value, as a single expression (for occasional use)."""
-    return _name_of(json_type(value))
-
-
-def _name_of(schema: Column) -> Column:
-    t = schema
-    precision = F.try_element_at(F.split(F.substring(t, F.lit(9), F.length(t) - 9), ","), F.lit(1)).try_cast("int")
-    scale = F.try_element_at(F.split(F.substring(t, F.lit(9), F.length(t) - 9), ","), F.lit(2))
-    return (F.when(t.isNull(), F.lit(None)).when(t == "STRING", "str").when(t == "BIGINT", "int")
-            .when(t == "BOOLEAN", "bool").when(t == "VOID", "null")
-            .when(t.startswith("OBJECT"), "dict").when(t.startswith("ARRAY"), "list")
-            .when(t.startswith("DECIMAL(") & (precision >= 19) & (scale == "0"), "int")
-            .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "float").otherwise(F.lower(t)))
-
-
 def entry_type_of_name(name_column: str) -> Column:
     """JSON type (object, array, string, number, boolean, null) of the short type name in a column."""
     return F.expr(entry_type_sql(name_column))

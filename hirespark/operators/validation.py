@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hirespark.contracts import CONTRACTS, TableContract
 from hirespark.functions.datetimes import hire_time_from_parts_sql, hire_time_parts
-from hirespark.functions.json_types import python_type_name, with_type_names
+from hirespark.functions.json_types import json_type, with_type_names
 
 
 def field(entry: Column, name: str) -> Column:
@@ -34,6 +34,10 @@ def with_field_types(df: DataFrame, entry: str = "entry", raw: str = "raw") -> D
     values = {"__ptype": F.col(entry)}
     values.update({f"__t_{k}": field(F.col(entry), k) for k in ROW_KEYS})
     out = with_type_names(df, values)
+    # A variant drops a zero fraction, so numbers too wide for 64 bits are told apart by their text.
+    out = out.withColumns({f"__t_{k}": F.expr(
+        f"CASE WHEN __t_{k} = 'int' AND try_variant_get(`{entry}`, '$.{k}', 'bigint') IS NULL "
+        f"AND get_json_object(`{raw}`, '$.{k}') RLIKE '[.eE]' THEN 'float' ELSE __t_{k} END") for k in ROW_KEYS})
     text = F.when(F.col("__t_datetime") == "str", F.try_variant_get(F.col(entry), "$.datetime", "string"))
     keep = [F.col(f"`{c}`") for c in out.columns]
     parts = out.select(*keep, hire_time_parts(text).alias("__dt_parts"),
@@ -88,6 +92,5 @@ def typed_value(entry: Column, name: str, kind: str) -> Column:
     v = field(entry, name)
     if kind == "string":
         return F.try_variant_get(v, "$", "string")
-    tname = python_type_name(v)
-    return (F.when(tname == "bool", F.try_variant_get(v, "$", "boolean").cast("int").cast("decimal(38,0)"))
+    return (F.when(json_type(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("int").cast("decimal(38,0)"))
             .otherwise(F.try_variant_get(v, "$", "decimal(38,0)")))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from hirespark.contracts import CONTRACTS, DEPARTMENTS, HIRED_EMPLOYEES, INT32_MAX, INT32_MIN, JOBS
 from hirespark.functions.datetimes import with_hire_time
-from hirespark.functions.json_types import python_type_name
+from hirespark.functions.json_types import json_type
 from hirespark.operators.constraints import gate_units
 from hirespark.operators.filters import keep_where
 from hirespark.operators.ids import _running_offsets, assign_dense_ids, assign_ids_by_unit
@@ -95,7 +95,7 @@ def late_batch_rows(batches: DataFrame) -> DataFrame:
     entries = keep_where(unpack_entries(parse_envelopes(spread(batches, "batch_id"))),
                          F.col("table_name") == "hired_employees")
     dt = field(F.col("entry"), "datetime")
-    text = F.when(python_type_name(dt) == "str", F.try_variant_get(dt, "$", "string"))
+    text = F.when(json_type(dt) == "STRING", F.try_variant_get(dt, "$", "string"))
     rows = with_hire_time(keep_where(entries, F.col("entry_type") == "object").select("received_at", text.alias("__text")),
                           "__text", "__t")
     rows = keep_where(rows.select("received_at", F.to_date("__t").alias("hire_date")), F.col("hire_date").isNotNull())

@@ -57,12 +57,17 @@ def test_row_reasons_in_order(spark):
     assert got == [c[1] for c in cases]
 
 
-def test_float_ids_are_wrong_type(spark):
+@pytest.mark.parametrize("number,reasons", [
+    ("1.0", [["wrong_type:job_id:float"]]),
+    ("12345678901234567890.0", [["wrong_type:job_id:float"]]),
+    ("12345678901234567890", []),
+])
+def test_float_ids_are_wrong_type(spark, number, reasons):
     text = ('{"table_name": "hired_employees", "rows": [{"name": "Ada", "datetime": "2021-01-15", '
-            '"department_id": 1, "job_id": 1.0}]}')
+            f'"department_id": 1, "job_id": {number}}}]}}')
     df = spark.createDataFrame([_batch(1, text)], "batch_id bigint, received_at timestamp_ntz, payload string")
     rows = batch_ingest.json_row_validation(df).collect()
-    assert [list(r.reasons) for r in rows] == [["wrong_type:job_id:float"]]
+    assert [list(r.reasons) for r in rows] == reasons
 
 
 def test_jobs_rows_are_type_checked(spark):
