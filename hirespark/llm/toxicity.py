@@ -71,9 +71,11 @@ def _document_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
             counts[label, :-1] += np.bincount(bucket[toxic[document] == label], minlength=1 << BUCKET_BITS)
             counts[label, -1] += (toxic == label).sum()
     seen = np.flatnonzero(counts.sum(0))
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(np.where(seen == 1 << BUCKET_BITS, -1, seen)), pa.array(counts[0, seen]), pa.array(counts[1, seen])],
-        names=["bucket", "others", "toxic"])
+    for i in range(0, len(seen), 1 << 16):
+        part = seen[i: i + (1 << 16)]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.where(part == 1 << BUCKET_BITS, -1, part)), pa.array(counts[0, part]), pa.array(counts[1, part])],
+            names=["bucket", "others", "toxic"])
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
