@@ -77,8 +77,3 @@ def with_hire_time(df: DataFrame, text, out: str) -> DataFrame:
     keep = [F.col(f"`{c}`") for c in df.columns]
     parts = df.select(*keep, hire_time_parts(text).alias(f"{out}__parts"))
     return parts.select(*keep, F.expr(hire_time_from_parts_sql(f"{out}__parts")).alias(out))
-
-
-def hire_times(df: DataFrame, text: str) -> DataFrame:
-    """One-column convenience: ``df`` with ``hire_time`` added for the text column ``text``."""
-    return with_hire_time(df, text, "hire_time")

@@ -317,6 +317,27 @@ def restore_latest_valid_snapshot(spark, root) -> DataFrame:
     return backup.restore_latest_valid_snapshot(read_input(spark, root, "snapshot_records"), store)
 
 
+def restore_preview(spark, root, snapshot: str = SNAPSHOT_HIRES) -> DataFrame:
+    """Hires that restoring a snapshot would add, remove or change; writes nothing."""
+    from hirespark.plans import backup
+    r, h = _t(spark, root, "snapshot_records", "hired_employees")
+    return backup.restore_preview(r, h, snapshot)
+
+
+def database_restore(spark, root, at: str = "2024-07-31T02:00:00") -> DataFrame:
+    """Restore all three tables to their newest snapshots of a time, or change none; one verdict per table."""
+    from datetime import datetime
+    from hirespark.plans import backup
+    store = _ingest_store(spark, root, "database-restore")
+    return backup.database_restore(read_input(spark, root, "snapshot_records"), store, datetime.fromisoformat(at))
+
+
+def rerun_cleanup(spark, root) -> DataFrame:
+    """Merge repeated departments and jobs and drop hires that were loaded twice; returns the remaining hires."""
+    from hirespark.plans import cleanup
+    return cleanup.clean_reruns(_ingest_store(spark, root, "rerun-cleanup"))
+
+
 def table_backup(spark, root, at: str = "2024-12-31T02:00:00") -> DataFrame:
     """Back every table up to timestamped Avro folders; one status row per table."""
     from datetime import datetime
@@ -344,6 +365,25 @@ def backup_restore_roundtrip(spark, root) -> DataFrame:
     return lost.unionByName(gained)
 
 
+def nightly_run(spark, root, year: int = DEFAULT_YEAR, at: str = "2024-12-31T02:00:00") -> DataFrame:
+    """Load landing files, ingest insert batches, back all tables up and report the year's quarters from the backup."""
+    from datetime import datetime
+    from hirespark.contracts import CONTRACTS
+    from hirespark.plans import backup, batch_ingest, csv_load
+    from hirespark.session import scratch_folder
+    store = _ingest_store(spark, root, "nightly-run")
+    lines, batches = _t(spark, root, "landing_lines", "insert_batches")
+    csv_load.load_tables(lambda name: lines, store, "nightly-files")
+    batch_ingest.run_ingest(batches, store, "nightly-batches")
+    saved = {r.table_name: r for r in
+             backup.backup_tables(store, scratch_folder(spark, "backups"), datetime.fromisoformat(at)).collect()}
+    failed = [name for name, r in saved.items() if r.rows and not r.written]
+    if failed:
+        raise RuntimeError(f"no backup of {', '.join(failed)}")
+    tables = {name: backup.read_backup(spark, saved[name].path, contract) for name, contract in CONTRACTS.items()}
+    return reports.hires_by_quarter(tables["hired_employees"], tables["departments"], tables["jobs"], year, strict=False)
+
+
 # --- streaming ----------------------------------------------------------------------------
 
 def _batch_stream_run(spark, root, purpose: str, year: int = DEFAULT_YEAR):

@@ -45,16 +45,6 @@ def column_rule_findings(df: DataFrame, contract: TableContract, table_name: str
     return found
 
 
-def repeated_or_null_keys(df: DataFrame, key: str = "id") -> DataFrame:
-    """Key values held by more than one row, plus the null key when present.
-
-    Returns (key, occurrences).  The count is partially aggregated before the
-    shuffle, so a hot key costs one small row per task.
-    """
-    counted = df.groupBy(F.col(key).alias(key)).agg(F.count(F.lit(1)).alias("occurrences"))
-    return counted.where((F.col("occurrences") > 1) | F.col(key).isNull())
-
-
 def orphan_references(df: DataFrame, contract: TableContract, parents: dict[str, DataFrame],
                       key: str | None = None) -> DataFrame:
     """One row per (row key, column, value) whose non-null reference has no parent row."""

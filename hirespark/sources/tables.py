@@ -5,8 +5,9 @@
 tables under ``<root>/migration_tables/<table>/``.  A table has versions: each
 load adds its own ``load=<key>`` sub-folder to the current one, so rewriting a
 load (for example when a stream replays a micro-batch) replaces just that load.
-Replacing a table writes a new version and then publishes its number, so a
-reader sees the old table or the new one, also after a crash in between.
+Replacing tables writes new versions and then publishes their numbers in one
+file, so a reader sees the old tables or the new ones, also after a crash in
+between.
 """
 
 from __future__ import annotations
@@ -58,8 +59,8 @@ class TableStore:
         self.base = base.rstrip("/") if base else None
 
     def _version(self, name: str) -> int:
-        published = read_if_written(self.spark, f"{self.root}/{NAMESPACE}/{name}/published")
-        return 0 if published is None else published.agg(F.max("version")).first()[0] or 0
+        published = read_if_written(self.spark, f"{self.root}/{NAMESPACE}/published")
+        return 0 if published is None else published.where(F.col("table_name") == name).agg(F.max("version")).first()[0] or 0
 
     def path(self, name: str) -> str:
         """Folder of the table's current version."""
@@ -98,9 +99,15 @@ class TableStore:
 
     def replace(self, name: str, df: DataFrame, load: str) -> None:
         """Replace the whole table with ``df``, or leave it as it is if the write fails."""
-        table, version = f"{self.root}/{NAMESPACE}/{name}", self._version(name) + 1
-        df.write.mode("overwrite").parquet(f"{table}/version-{version}/{LOAD_COLUMN}={load}")
-        self.spark.range(version, version + 1, 1, 1).toDF("version").write.mode("append").parquet(f"{table}/published")
+        self.replace_all({name: df}, load)
+
+    def replace_all(self, tables: dict[str, DataFrame], load: str) -> None:
+        """Replace several whole tables together, or leave all of them as they are if a write fails."""
+        versions = {name: self._version(name) + 1 for name in tables}
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(f"{self.root}/{NAMESPACE}/{name}/version-{versions[name]}/{LOAD_COLUMN}={load}")
+        self.spark.createDataFrame(list(versions.items()), "table_name string, version bigint").coalesce(1) \
+            .write.mode("append").parquet(f"{self.root}/{NAMESPACE}/published")
 
     def seed(self, name: str, df: DataFrame) -> None:
         self.replace(name, df, "seed")
