@@ -6,9 +6,10 @@
    nodes that share a run of consecutive sketch values.  Similar sets share
    many such runs; at a similarity of 0.8 the chance to share none is below
    one in a million.
-3. Each list compares its nodes with its first one only.  The similarity of two
-   sets is estimated from the sketch of their union, and nodes with a fair
-   estimate form a neighbourhood.
+3. Each list compares its nodes with its first one.  The similarity of two sets
+   is estimated from their sketches, and nodes with a fair estimate form a
+   neighbourhood.  Where a list still holds several neighbourhoods, its first
+   node says nothing about the others, so these are compared with each other.
 4. Within a neighbourhood full sets are compared, and only links that join two
    groups are passed on.  A neighbourhood too large for one task is cut into
    blocks, and every two blocks meet in a task of their own, so memory stays
@@ -25,7 +26,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirespark.llm.components import connected_components
@@ -37,6 +38,7 @@ SIMILAR = (80, 100)     # intersection over union that links two documents
 SKETCH = 64             # retained hashes
 FAIR = 0.5              # estimated similarity that makes two nodes neighbours
 BLOCK = 1_500_000       # shingles of one block
+LISTED = 4_000          # nodes of a block of inverted lists
 
 
 def shingle_sets(words: Words) -> Iterator[np.ndarray]:
@@ -90,11 +92,16 @@ def run_keys(nodes: DataFrame) -> DataFrame:
     return nodes.select("node", F.explode(keys).alias("key"))
 
 
-def neighbours(nodes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of nodes on one inverted list, its first node and another, with a fair estimated similarity."""
+def shared_lists(nodes: DataFrame) -> DataFrame:
+    """Inverted lists of two or more nodes: key, node, and ``a``, the first node of the list."""
     keys = run_keys(nodes)
     first = keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last").drop("last")
-    pairs = keys.join(first, "key").where("node <> a").select("a", F.col("node").alias("b")).distinct()
+    return keys.join(first, "key")
+
+
+def near_first(nodes: DataFrame, lists: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the first node of a list and another, with a fair estimated similarity."""
+    pairs = lists.where("node <> a").select("a", F.col("node").alias("b")).distinct()
     for side in ("a", "b"):
         pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
     union = f"slice(array_sort(array_union(sketch_a, sketch_b)), 1, {SKETCH})"
@@ -102,6 +109,87 @@ def neighbours(nodes: DataFrame) -> DataFrame:
     return pairs.where(f"size({both}) >= {FAIR} * size({union})").select("a", "b")
 
 
+def in_blocks(members: DataFrame, group: str, blocks: Column) -> DataFrame:
+    """``members`` with the blocks ``low`` and ``high`` in which each node meets all others of its group.
+
+    ``blocks`` aggregates a group to its number of blocks.
+    """
+    mine = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    others = F.expr("if(blocks = 1, array(0L), array_except(sequence(0L, blocks - 1), array(mine)))")
+    return members.join(members.groupBy(group).agg(blocks.alias("blocks")), group).withColumn("mine", mine).withColumn(
+        "other", F.explode(others)).withColumn("low", F.least("mine", "other")).withColumn(
+        "high", F.greatest("mine", "other")).drop("blocks", "mine", "other")
+
+
+def link_sketches(nodes: np.ndarray, group: np.ndarray, size: np.ndarray,
+                  sketches: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links that join the groups of nodes which may be similar, judged by their sketches.
+
+    Up to the smaller of two sketches' last values both sets are known, and all
+    of a set that fits its sketch.  Members of the largest group need no turn of
+    their own: every pair that can join groups has an end outside of it.
+    """
+    kept, links = np.array([len(s) for s in sketches]), []
+    values, owner = np.concatenate(sketches), np.repeat(np.arange(len(sketches)), kept)
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    most = np.iinfo(np.int64).max
+    table = np.full((len(sketches), SKETCH), most)
+    for row, s in zip(table, sketches):
+        row[: len(s)] = s
+    whole = size <= SKETCH
+    last = np.where(whole, most, table[:, -1])
+    _, group, counts = np.unique(group, return_inverse=True, return_counts=True)
+    for i in np.flatnonzero(group != counts.argmax()):
+        low, high = np.searchsorted(values, sketches[i]), np.searchsorted(values, sketches[i], "right")
+        n = high - low
+        other, shared = np.unique(owner[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())], return_counts=True)
+        least, largest = np.minimum(size[other], size[i]), np.maximum(size[other], size[i])
+        fits = (group[other] != group[i]) & (SIMILAR[1] * least >= SIMILAR[0] * largest)
+        other, shared = other[fits], shared[fits]
+        known = np.minimum(last[other], last[i])
+        union = np.searchsorted(sketches[i], known, "right") + np.minimum(
+            (table[other] <= known[:, None]).sum(axis=1), kept[other]) - shared
+        near = np.where(whole[other] & whole[i], SIMILAR[1] * shared >= SIMILAR[0] * union, shared >= FAIR * union)
+        for j in other[near]:
+            if group[j] != group[i]:
+                links.append((nodes[i], nodes[j]))
+                group[group == group[j]] = group[i]
+    return links
+
+
+def _link_lists(lists: pa.Table) -> pa.Table:
+    lists = lists.combine_chunks()
+    nodes, at = np.unique(lists["node"].to_numpy(), return_index=True)
+    lists = lists.take(pa.array(at))
+    sketches = [np.array(s, np.int64) for s in lists["sketch"].to_pylist()]
+    return link_table(link_sketches(nodes, lists["component"].to_numpy(), lists["n_shingles"].to_numpy(), sketches))
+
+
+def link_table(links: list[tuple[int, int]]) -> pa.Table:
+    """Links as columns a and b."""
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def neighbourhoods(nodes: DataFrame) -> DataFrame:
+    """Component of every node that may be similar to another: all such pairs on one inverted list are joined."""
+    lists = materialize(shared_lists(nodes), "inverted-lists")
+    near = connected_components(near_first(nodes, lists))
+    placed = lists.drop("a").join(near, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # Lists of the same nodes are compared once.
+    mixed = placed.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"),
+        F.expr("bit_xor(xxhash64(node))").alias("x"), F.expr("bit_xor(xxhash64(node, 1))").alias("y")).where(
+        "low < high").groupBy("n", "x", "y").agg(F.min("key").alias("key")).select("key")
+    mixed = materialize(placed.join(mixed, "key"), "mixed-lists")
+    parts = mixed.count() // LISTED + 1
+    blocks = in_blocks(mixed, "key", F.ceil(F.count("*") / LISTED))
+    part = F.pmod(F.xxhash64("key", "low", "high"), F.lit(parts)).alias("part")
+    links = blocks.select(part, "node", "component").distinct().join(
+        nodes.select("node", "n_shingles", "sketch"), "node").groupBy("part").applyInArrow(_link_lists, "a long, b long")
+    return connected_components(near.selectExpr("component a", "node b").unionAll(links))
+
+
 def link_sets(nodes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links between similar sets that join all groups among them; full sets are compared.
 
@@ -143,17 +231,13 @@ def _link_block(block: pa.Table) -> pa.Table:
             if int(signed(sequence_hash(words, i)[None])[0]) == wanted[i]:
                 nodes.append(wanted[i])
                 sets.append(s)
-    links = link_sets(np.array(nodes, np.int64), sets) if sets else []
-    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    return link_table(link_sets(np.array(nodes, np.int64), sets) if sets else [])
 
 
 def linked(docs: DataFrame, members: DataFrame) -> DataFrame:
     """Links (a, b) between nodes of one neighbourhood; ``members`` has component, node, doc_id and n_shingles."""
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("blocks"))
-    mine = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    others = F.expr("if(blocks = 1, array(0L), array_except(sequence(0L, blocks - 1), array(mine)))")
-    placed = members.join(blocks, "component").withColumn("mine", mine).withColumn("other", F.explode(others)).select(
-        "doc_id", "node", "component", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"))
+    placed = in_blocks(members, "component", F.ceil(F.sum("n_shingles") / BLOCK)).select(
+        "doc_id", "node", "component", "low", "high")
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").join(placed, "doc_id").drop("doc_id").groupBy(
         "component", "low", "high").applyInArrow(_link_block, "a long, b long")
 
@@ -164,8 +248,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     nodes = rows.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     nodes = materialize(nodes, "distinct-sketches")
-    near = connected_components(neighbours(nodes))
-    members = near.join(nodes.drop("sketch"), "node").where("doc_id is not null")
+    members = neighbourhoods(nodes).join(nodes.drop("sketch"), "node").where("doc_id is not null")
     groups = connected_components(linked(docs, members))
     named = nodes.select("node", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

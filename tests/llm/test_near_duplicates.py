@@ -60,3 +60,22 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(61)} | {i: 100 for i in range(100, 140)}
+
+
+def test_near_copies_among_texts_built_from_shared_phrases(spark, monkeypatch):
+    draw = random.Random(4)
+    phrases = [[f"p{i}w{j}" for j in range(6)] for i in range(12)]
+    passages = [prose(500 + i, 60, 5000).split() for i in range(12)]
+    texts = []
+    for i in range(300):
+        short = [w for p in draw.sample(phrases, 2) for w in p][: draw.choice([7, 8, 9])]
+        long = [w for p in draw.sample(passages, 5) for w in p]
+        texts += [" ".join(short), " ".join(long)]
+        if i % 10 == 0:
+            long[draw.randrange(len(long))] = "changed"
+            texts += [" ".join([*short, "more"]), " ".join(long)]
+    want = by_hand(texts)
+    for listed in (near_duplicates.LISTED, 20):
+        monkeypatch.setattr(near_duplicates, "LISTED", listed)
+        rows = near_duplicate_groups(documents(spark, texts)).collect()
+        assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == dict(enumerate(want))
