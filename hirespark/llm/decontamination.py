@@ -1,19 +1,20 @@
 """Benchmark decontamination: documents that hold a benchmark item or a paraphrase of one.
 
 1. Words of the items are weighted by how rare they are among all documents;
-   words found in more than ``COMMON`` of them carry no weight.
+   the most common still carry some weight, as an item may stand in many
+   documents.  Items longer than a passage are cut into parts of its length.
 2. A randomised singular value decomposition of TF-IDF passages, of the items
    and of a bounded sample of documents, gives a latent space.  Its products
    are summed over Spark tasks.
-3. Every passage of every document is projected.  Those near an item by cosine
-   that also carry a fair part of its weight are candidates.
+3. Every passage of every document is projected.  Those that carry a fair share
+   of a part's weight are candidates for its item, whatever else they hold.
 4. A candidate counts if the longest common subsequence of words covers enough
    of the item, or somewhat less of it and also the item's answer, its last
    sentence.
 
-Items are handled in blocks of ``BLOCK``, each with a space of its own.  Null
-and empty texts match nothing, and neither do items of fewer than
-``MIN_WORDS`` words, which chance alone would find.
+Items of fewer than ``MIN_WORDS`` words count only where all their words stand
+side by side in order.  The others are handled in blocks of ``BLOCK`` parts, each
+with a space of its own.  Null and empty texts match nothing.
 """
 
 from __future__ import annotations
@@ -27,15 +28,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirespark.llm.text_batches import TextSlice, Words, text_slices, words_of
+from hirespark.llm.text_batches import TextSlice, Words, text_slices, word_windows, words_of
 
 PASSAGE, STEP = 64, 32       # words of a passage, and between the starts of two
-COMMON = 0.05                # share of documents above which a word carries no weight
-BLOCK = 256                  # items of one latent space
-EXTRA_RANK = 32              # dimensions beyond one for each item
+BLOCK = 256                  # parts of items of one latent space
+EXTRA_RANK = 32              # dimensions beyond one for each part
 SAMPLE_DOCUMENTS = 4_000     # documents whose passages shape the space
-NEAR_COSINE = 0.2
-COVERED = 0.25               # length of a passage along an item, as a share of the item's own length
+COVERED = 0.25               # length of a passage along a part of an item, as a share of the part's own length
 SAME, PARAPHRASE = 0.6, 0.45  # share of the item's words in the common subsequence, without and with the answer
 MIN_WORDS = 8
 
@@ -54,7 +53,7 @@ class Item:
 
 @dataclass
 class Space:
-    """A latent space: weight and basis row of each known word hash, and its items' unit vectors and lengths."""
+    """A latent space: weight and basis row of each known word hash, and its parts' items, unit vectors and lengths."""
 
     items: list[Item]
     hashes: np.ndarray
@@ -64,18 +63,26 @@ class Space:
     lengths: np.ndarray
 
 
+@dataclass
+class Index:
+    """All items: latent spaces for the long ones, and ids of the short ones by number of words and their hash."""
+
+    spaces: list[Space]
+    phrases: dict[int, dict[int, set[int]]]
+
+
 def lower_words(text: str) -> list[str]:
     """Words of a text with A-Z lower-cased."""
     return _WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text))
 
 
 def read_items(rows) -> list[Item]:
-    """Items long enough to be told from chance, from rows (item_id, text)."""
+    """Items that have words, from rows (item_id, text)."""
     items = []
     for item_id, text in rows:
         words = lower_words(text or "")
         last = [s for s in re.split(r"(?<=[.?!])\s+|\n", (text or "").strip()) if s]
-        if len(words) >= MIN_WORDS:
+        if words:
             items.append(Item(item_id, words, set(lower_words(last[-1]))))
     return items
 
@@ -98,7 +105,7 @@ class Passages:
 
     def project(self, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
         """One row of latent coordinates for each passage."""
-        return np.add.reduceat(basis[self.terms] * weights[self.terms, None], self.first) if len(self.first) else basis[:0]
+        return np.add.reduceat((basis * weights[:, None])[self.terms], self.first) if len(self.first) else basis[:0]
 
 
 def passages_of(words: Words, hashes: np.ndarray, weights: np.ndarray) -> Passages:
@@ -173,31 +180,52 @@ def latent_basis(docs: DataFrame, hashes: np.ndarray, weights: np.ndarray, own:
     return np.linalg.qr(basis)[0].astype(np.float32)
 
 
-def fit_spaces(docs: DataFrame, benchmark: DataFrame) -> list[Space]:
-    """One latent space for each block of benchmark items."""
-    n = benchmark.count()
-    blocks = -(-n // BLOCK)
-    numbered = benchmark.selectExpr("cast(item_id as long) item_id", "text", f"pmod(xxhash64(item_id, text), {max(1, blocks)}) block")
-    spaces, sample = [], None
+def fit_space(docs: DataFrame, sample: DataFrame, parts: list[tuple[Item, list[str]]]) -> Space:
+    """The latent space of some parts of items."""
+    words = hashed([" ".join(part) for _, part in parts])
+    hashes = np.unique(words.hashes)
+    seen, total = document_frequencies(docs, hashes)
+    weights = (np.log((total + 1) / (seen + 1)) + 0.1).astype(np.float32)
+    own = np.zeros((len(parts), len(hashes)), np.float32)
+    np.add.at(own, (words.document(), np.searchsorted(hashes, words.hashes)), 1)
+    own *= weights
+    basis = latent_basis(sample, hashes, weights, own)
+    vectors = own @ basis
+    lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
+    return Space([item for item, _ in parts], hashes, weights, basis, vectors / lengths[:, None], lengths)
+
+
+def index_items(docs: DataFrame, benchmark: DataFrame) -> Index:
+    """Read the benchmark in blocks and index every item."""
+    blocks = max(1, -(-benchmark.count() // BLOCK))
+    numbered = benchmark.selectExpr("cast(item_id as long) item_id", "text", f"pmod(xxhash64(item_id, text), {blocks}) block")
+    index = Index([], {})
+    share = int(min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count())) * (1 << 20))
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share)
     for block in range(blocks):
-        items = read_items(numbered.where(F.col("block") == block).select("item_id", "text").collect())
-        if not items:
-            continue
-        words = hashed([" ".join(i.words) for i in items])
-        hashes = np.unique(words.hashes)
-        seen, total = document_frequencies(docs, hashes)
-        weights = np.where(seen <= max(2, COMMON * total), np.log((total + 1) / (seen + 1)) + 0.1, 0).astype(np.float32)
-        own = np.zeros((len(items), len(hashes)), np.float32)
-        np.add.at(own, (words.document(), np.searchsorted(hashes, words.hashes)), 1)
-        own *= weights
-        if sample is None:
-            share = int(min(1.0, SAMPLE_DOCUMENTS / max(1, total)) * (1 << 20))
-            sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share)
-        basis = latent_basis(sample, hashes, weights, own)
-        vectors = own @ basis
-        lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
-        spaces.append(Space(items, hashes, weights, basis, vectors / lengths[:, None], lengths))
-    return spaces
+        parts = []
+        for item in read_items(numbered.where(F.col("block") == block).select("item_id", "text").collect()):
+            n = len(item.words)
+            if n < MIN_WORDS:
+                key = int(word_windows(hashed([" ".join(item.words)]), n)[0][0])
+                index.phrases.setdefault(n, {}).setdefault(key, set()).add(item.item_id)
+                continue
+            cuts = np.linspace(0, n, -(-n // PASSAGE) + 1).astype(int)
+            parts += [(item, item.words[a:b]) for a, b in zip(cuts, cuts[1:])]
+        index.spaces += [fit_space(docs, sample, parts[at: at + BLOCK]) for at in range(0, len(parts), BLOCK)]
+    return index
+
+
+def phrases_in(words: Words, phrases: dict[int, dict[int, set[int]]]) -> set[tuple[int, int]]:
+    """(document, item id) of the short items whose words stand side by side in a slice."""
+    found = set()
+    for n, items in phrases.items():
+        hashes, at = word_windows(words, n)
+        hit = np.flatnonzero(np.isin(hashes, np.array(list(items), np.uint64)))
+        document = np.searchsorted(words.first, at[hit], "right") - 1
+        for d, key in set(zip(document.tolist(), hashes[hit].tolist())):
+            found |= {(d, item_id) for item_id in items[key]}
+    return found
 
 
 def common_subsequence(a: list[str], b: list[str]) -> int:
@@ -213,24 +241,27 @@ def common_subsequence(a: list[str], b: list[str]) -> int:
     return len(a) - row.bit_count()
 
 
-def leaks_in(piece: TextSlice, spaces: list[Space]) -> dict[tuple[int, int], tuple[float, float, bool]]:
+def leaks_in(piece: TextSlice, index: Index) -> dict[tuple[int, int], tuple[float, float, bool]]:
     """Leaked items of a slice by (document, item id): cosine, share of common words, and answer found."""
-    words, found = words_of(piece), {}
+    words = words_of(piece)
+    found = dict.fromkeys(phrases_in(words, index.phrases), (1.0, 1.0, True))
     data = piece.data.tobytes()
-    for space in spaces:
+    for space in index.spaces:
         p = passages_of(words, space.hashes, space.weights)
         latent = p.project(space.weights, space.basis)
         along = latent @ space.vectors.T
         cosine = along / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-        for at, which in zip(*np.nonzero((cosine >= NEAR_COSINE) & (along >= COVERED * space.lengths))):
+        for at, which in zip(*np.nonzero(along >= COVERED * space.lengths)):
             document, item = int(p.document[at]), space.items[which]
+            key = document, item.item_id
+            if found.get(key, (0, 0))[1] == 1:
+                continue
             start = int(words.first[document] + p.number[at] * STEP)
             low = max(int(words.first[document]), start - len(item.words))
             high = min(int(words.first[document + 1]), start + PASSAGE + len(item.words))
             text = lower_words(data[words.start[low]: words.end[high - 1]].decode())
             share = common_subsequence(item.words, text) / len(item.words)
             answer = item.answer <= set(text)
-            key = document, item.item_id
             if (share >= SAME or share >= PARAPHRASE and answer) and share > found.get(key, (0, 0))[1]:
                 found[key] = float(cosine[at, which]), share, answer
     return found
@@ -238,12 +269,12 @@ def leaks_in(piece: TextSlice, spaces: list[Space]) -> dict[tuple[int, int], tup
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document of ``docs`` (doc_id, text) and item of ``benchmark`` (item_id, text) found in it."""
-    spaces = fit_spaces(docs, benchmark)
+    index = index_items(docs, benchmark)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batches):
             ids = piece.rows.column("doc_id")
-            rows = [(ids[d].as_py(), item, *values) for (d, item), values in leaks_in(piece, spaces).items()]
+            rows = [(ids[d].as_py(), item, *values) for (d, item), values in leaks_in(piece, index).items()]
             types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.bool_()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types)],
                                              names=[f.split()[0] for f in SCHEMA.split(", ")])
@@ -253,12 +284,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns."""
-    spaces = fit_spaces(docs, benchmark)
+    index = index_items(docs, benchmark)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batches):
             clean = np.ones(len(piece.offsets) - 1, bool)
-            clean[[d for d, _ in leaks_in(piece, spaces)]] = False
+            clean[[d for d, _ in leaks_in(piece, index)]] = False
             yield piece.rows.filter(pa.array(clean))
 
     return docs.mapInArrow(run, docs.schema)

@@ -51,3 +51,19 @@ def test_empty_tables(spark):
     assert find_leaks(docs, none).count() == 0 and drop_leaked(docs, none).count() == 2
     one = spark.createDataFrame([(1, prose(1, 20))], "item_id long, text string")
     assert find_leaks(documents(spark, []), one).count() == 0
+
+
+def test_frequent_long_and_short_items_are_found(spark):
+    items = {1: prose(1, 30, 20000), 2: prose(2, 700, 20000), 3: "Capital of Peru?", 4: "Capital of Chile?", 5: prose(3, 400, 20000)}
+    edited = [w if i % 5 else "edited" for i, w in enumerate(items[5].split())]
+    texts, planted = [], set()
+    for i in range(120):
+        text = prose(100 + i, 200, 20000)
+        for item, every, held in ((1, 3, items[1]), (2, 40, items[2]), (3, 30, "the capital\nof  PERU? Lima"), (5, 50, " ".join(edited))):
+            if i % every == 0:
+                text += " " + held + " " + prose(900 + i, 50, 20000)
+                planted.add((i, item))
+        texts.append(text + " of Chile? capital")
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = find_leaks(documents(spark, texts), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == planted
