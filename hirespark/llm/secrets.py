@@ -5,15 +5,19 @@ keys and long hexadecimal strings.  The scan then looks at every other long
 token beside a sensitive word and measures how many bytes it adds to a
 zstandard stream whose dictionary holds common identifiers and the code around
 it.  Names, paths and repeated identifiers cost few bytes; a random key costs
-about one byte for each character, and is reported as ``novel``.
+about as much as any random text of its alphabet and length, and is reported as
+``novel``.  A key that runs over several lines is followed to its end.
 
 Null and empty texts hold no secrets.  Offsets are in code points.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from hashlib import sha256
 
 import pyarrow as pa
@@ -27,9 +31,17 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
 #: Tokens that the novelty measure looks at, and the words that make a place sensitive.
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: An equals sign ends a name; only at the end of a token is it padding.
+TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 SENSITIVE = re.compile(r"auth|bearer|credential|private|passphrase|passw|pwd|secret|token|key|session|signature",
                        re.IGNORECASE | re.ASCII)
+#: What stands between two lines of a key, as line breaks or written as \\n, and a short last line.
+BREAK = re.compile(r"(?:\s*\n\s*|\\(?:r\\)?)")
+LAST_LINE = re.compile(r"(?:\s|\\[rn])+([A-Za-z0-9+/]{1,19}={0,2})(?=(?:\s|\\[rn])*-----END)")
+#: Alphabets of keys, smallest first.
+ALPHABETS = (string.digits + "abcdef", string.digits + "ABCDEF", string.digits + string.ascii_lowercase,
+             string.digits + string.ascii_uppercase, string.digits + string.ascii_letters,
+             string.digits + string.ascii_letters + "+/_-=")
 #: Identifiers common in code and configuration, which a secret does not resemble.
 IDENTIFIERS = b"""
 access_key_id account_name application_name authorization background_color button callback certificate_path
@@ -45,7 +57,8 @@ template_name timestamp token_endpoint transaction_id updated_at user_name valid
 """
 CONTEXT = 400      # characters of surrounding text in the dictionary
 NEAR = 48          # characters before a token in which a sensitive word counts
-MIN_NOVELTY = 0.9  # added bytes for each character
+FULL_LINE = 60     # least length of a line of a key that another line follows
+MIN_NOVELTY = 0.9  # added bytes, as a share of what random text adds
 
 SCHEMA = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_novel long"
 
@@ -58,14 +71,38 @@ def added_bytes(candidate: str, context: str) -> int:
     return len(packer.compress(candidate.encode())) - len(packer.compress(b""))
 
 
+@lru_cache(maxsize=4096)
+def random_bytes(alphabet: str, length: int) -> float:
+    """Bytes that random text of an alphabet adds, at most one for each character; the mean of a few texts."""
+    draw = random.Random(length)
+    return min(length, sum(added_bytes("".join(draw.choices(alphabet, k=length)), "") for _ in range(5)) / 5)
+
+
 def is_novel(text: str, start: int, end: int) -> bool:
-    """Whether text[start:end] is a mixed token in a sensitive place that its surroundings do not explain."""
+    """Whether the surroundings of text[start:end] explain it no better than random text."""
     token = text[start:end]
-    mixed = any(c.isdigit() for c in token) and any(c.isalpha() for c in token)
-    if not mixed or not SENSITIVE.search(text, max(0, start - NEAR), start):
-        return False
     context = text[max(0, start - CONTEXT): start] + text[end: end + CONTEXT]
-    return added_bytes(token, context) >= MIN_NOVELTY * len(token)
+    alphabet = next(a for a in ALPHABETS if set(token) <= set(a))
+    return added_bytes(token, context) >= MIN_NOVELTY * random_bytes(alphabet, len(token))
+
+
+def novel_spans(text: str, covered: bytearray) -> Iterator[tuple[int, int]]:
+    """Novel tokens in sensitive places outside the covered characters, and all lines of a key that has several."""
+    secret_until = None
+    for m in TOKEN.finditer(text):
+        start, end = m.span()
+        follows = secret_until is not None and BREAK.fullmatch(text, secret_until, start)
+        secret_until = None
+        if any(covered[start:end]):
+            if end - start >= FULL_LINE and not HEX.fullmatch(m[0]):
+                secret_until = end
+            continue
+        mixed = any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0])
+        if (follows or mixed and SENSITIVE.search(text, max(0, start - NEAR), start)) and is_novel(text, start, end):
+            secret_until = end if end - start >= FULL_LINE else None
+            yield start, end
+            if last := LAST_LINE.match(text, end):
+                yield last.span(1)
 
 
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
@@ -76,8 +113,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     covered = bytearray(len(text))
     for start, end, _ in found:
         covered[start:end] = b"\1" * (end - start)
-    found += [(*m.span(), 3) for m in TOKEN.finditer(text)
-              if not any(covered[m.start(): m.end()]) and is_novel(text, *m.span())]
+    found += [(*span, 3) for span in novel_spans(text, covered)]
     return [(s, e, KINDS[k]) for s, e, k in sorted(found, key=lambda x: (x[0], x[2]))]
 
 
