@@ -1,7 +1,7 @@
 """Near-duplicate documents: groups linked by a word-shingle similarity of 0.8 or more.
 
-1. Each text becomes the set of its distinct four-word shingles, hashed by one
-   function.  Texts with the same words are one node from here on.
+1. Each text becomes the set of its distinct shingles of a given number of words,
+   hashed by one function.  Texts with the same words are one node from here on.
 2. A node's sketch is its ``SKETCH`` smallest hashes.  Inverted lists hold the
    nodes that share a run of consecutive sketch values.  Similar sets share
    many such runs; at a similarity of 0.8 the chance to share none is below
@@ -33,7 +33,7 @@ from hirespark.llm.components import connected_components
 from hirespark.llm.text_batches import TextSlice, Words, mix, signed, text_slices, word_windows, words_of
 from hirespark.session import materialize
 
-SHINGLE = 4             # words
+SHINGLE = 4             # words, unless another number is asked for
 SIMILAR = (80, 100)     # intersection over union that links two documents
 SKETCH = 64             # retained hashes
 FAIR = 0.5              # estimated similarity that makes two nodes neighbours
@@ -41,12 +41,12 @@ BLOCK = 1_500_000       # shingles of one block
 LISTED = 4_000          # nodes of a block of inverted lists
 
 
-def shingle_sets(words: Words) -> Iterator[np.ndarray]:
+def shingle_sets(words: Words, shingle: int) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each document; with fewer words, the whole sequence is one shingle."""
-    hashes, at = word_windows(words, SHINGLE)
+    hashes, at = word_windows(words, shingle)
     hashes, cuts = signed(hashes), np.searchsorted(at, words.first)
     for i, n in enumerate(words.counts):
-        if n >= SHINGLE:
+        if n >= shingle:
             yield np.unique(hashes[cuts[i]: cuts[i + 1]])
         else:
             yield signed(sequence_hash(words, i)[None]) if n else np.zeros(0, np.int64)
@@ -59,13 +59,13 @@ def sequence_hash(words: Words, i: int) -> np.uint64:
     return mix(np.add.reduce(own * (place | np.uint64(1)), keepdims=True) + np.uint64(len(own)))[0]
 
 
-def sketches(docs: DataFrame) -> DataFrame:
+def sketches(docs: DataFrame, shingle: int) -> DataFrame:
     """doc_id, set size, node (hash of the word sequence, null without words) and sketch of every text."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batches):
             words = words_of(piece)
-            sets = list(shingle_sets(words))
+            sets = list(shingle_sets(words, shingle))
             nodes = np.array([sequence_hash(words, i) for i in range(len(sets))], np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [piece.rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
@@ -221,12 +221,12 @@ def link_sets(nodes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]
                 group[group == g] = group[i]
 
 
-def _link_block(block: pa.Table) -> pa.Table:
+def _link_block(block: pa.Table, shingle: int) -> pa.Table:
     nodes, sets = [], []
     for piece in text_slices(block.to_batches()):
         words = words_of(piece)
         wanted = piece.rows.column("node").to_pylist()
-        for i, s in enumerate(shingle_sets(words)):
+        for i, s in enumerate(shingle_sets(words, shingle)):
             # Another row may have the same id and other words.
             if int(signed(sequence_hash(words, i)[None])[0]) == wanted[i]:
                 nodes.append(wanted[i])
@@ -234,22 +234,22 @@ def _link_block(block: pa.Table) -> pa.Table:
     return link_table(link_sets(np.array(nodes, np.int64), sets) if sets else [])
 
 
-def linked(docs: DataFrame, members: DataFrame) -> DataFrame:
+def linked(docs: DataFrame, members: DataFrame, shingle: int) -> DataFrame:
     """Links (a, b) between nodes of one neighbourhood; ``members`` has component, node, doc_id and n_shingles."""
     placed = in_blocks(members, "component", F.ceil(F.sum("n_shingles") / BLOCK)).select(
         "doc_id", "node", "component", "low", "high")
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").join(placed, "doc_id").drop("doc_id").groupBy(
-        "component", "low", "high").applyInArrow(_link_block, "a long, b long")
+        "component", "low", "high").applyInArrow(lambda block: _link_block(block, shingle), "a long, b long")
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """Group of every document in ``docs`` (doc_id, text): the smallest id that links lead to."""
-    rows = materialize(sketches(docs), "sketches")
+    rows = materialize(sketches(docs, shingle), "sketches")
     nodes = rows.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     nodes = materialize(nodes, "distinct-sketches")
     members = neighbourhoods(nodes).join(nodes.drop("sketch"), "node").where("doc_id is not null")
-    groups = connected_components(linked(docs, members))
+    groups = connected_components(linked(docs, members, shingle))
     named = nodes.select("node", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = named.join(least, "component").select("node", "component_id")

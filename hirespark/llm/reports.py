@@ -28,7 +28,7 @@ def private_data(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every document, and whether it is the one to keep."""
-    return near_duplicates.near_duplicate_groups(_table(spark, root, "documents"))
+    return near_duplicates.near_duplicate_groups(_table(spark, root, "documents"), shingle=4)
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
