@@ -217,10 +217,10 @@ def reject_quarantine(spark, root) -> DataFrame:
     """Write every rejected insert row to the rejects sink and read it back."""
     from hirespark.plans import batch_ingest
     from hirespark.session import scratch_folder
-    from hirespark.sources.rejects import append_rejects, read_rejects
+    from hirespark.sources.rejects import read_rejects, write_rejects
     folder = scratch_folder(spark, "rejects")
     validated = batch_ingest.validated_entries(read_input(spark, root, "insert_batches"))
-    append_rejects(batch_ingest.rejected_rows(validated), folder)
+    write_rejects(batch_ingest.rejected_rows(validated), folder)
     return read_rejects(spark, folder).select("table_name", "unit", "idx", "row_data", "reason")
 
 

@@ -18,18 +18,19 @@ from pyspark.sql import functions as F
 from hirespark.session import materialize
 
 _POS_BITS = 33
+ROWS_PER_TASK = 500_000
 
 
-def assign_dense_ids(df: DataFrame, order: list[str], start, id_col: str = "id",
-                     partitions: int | None = None) -> DataFrame:
+def assign_dense_ids(df: DataFrame, order: list[str], start, id_col: str = "id", rows: int | None = None) -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in ``order`` (which must be a unique key).
 
     ``start`` is an int or a scalar Column (for example a scalar subquery of
-    the target table's maximum id).
+    the target table's maximum id).  ``rows``, the number of rows if the caller
+    knows it, sets the number of ranges, so a task's share stays level as the
+    input grows.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = materialize(df.repartitionByRange(n, *order)
+    n = -(-(df.count() if rows is None else rows) // ROWS_PER_TASK)
+    ranged = materialize(df.repartitionByRange(max(1, n), *order)
                          .sortWithinPartitions(*order)
                          .withColumn("__mid", F.monotonically_increasing_id()), "dense-ids")
     pid = F.shiftright(F.col("__mid"), _POS_BITS)
@@ -46,59 +47,32 @@ def assign_dense_ids(df: DataFrame, order: list[str], start, id_col: str = "id",
     return out.drop("__mid", "__pid", "__off")
 
 
-def assign_ids_by_unit(rows: DataFrame, unit_order: list[str], unit: str, within: str,
-                       starts, id_col: str = "id", group: str | None = None) -> DataFrame:
-    """Dense ids when rows come in small ordered units (such as insert batches).
-
-    Units are numbered first (one row per unit, far fewer than rows), then each
-    row adds its rank inside its unit.  A unit must be small enough for one
-    task, which holds for insert batches (at most 1,000 rows each).
+def running_total(units: DataFrame, order: list[str], amounts: list[str]) -> DataFrame:
+    """For every row of ``units``, the sums of ``amounts`` over all rows before it in ``order`` (a unique key).
 
-    With ``group`` (for example the target table), numbering restarts per
-    group and ``starts`` is a DataFrame of (group, start); otherwise
-    ``starts`` is an int or a scalar Column.
+    Rows are numbered first, then summed within blocks of ``ROWS_PER_TASK``
+    numbers; a small table of block totals gives each block its start.  The
+    sums are null-free and named ``<amount>_before``.
     """
-    order = ([group] if group else []) + unit_order
-    keys = list(dict.fromkeys(([group] if group else []) + [unit] + [c for c in unit_order if c != unit]))
-    per_unit = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__size"))
-    numbered = assign_dense_ids(per_unit, order, 0, id_col="__seq")
-    offsets = _running_offsets(numbered, "__seq", "__size")
-    if group:
-        base = offsets.groupBy(group).agg(F.min("__row_off").alias("__group_base"))
-        offsets = offsets.join(F.broadcast(base), group) \
-            .withColumn("__row_off", F.col("__row_off") - F.col("__group_base"))
-        offsets = offsets.join(F.broadcast(starts.select(group, F.col(starts.columns[1]).alias("__start"))),
-                               group, "left")
-        start_col = F.col("__start")
-    else:
-        start_col = starts if isinstance(starts, Column) else F.lit(starts)
-    ranked = rows.withColumn("__rank", F.row_number().over(Window.partitionBy(unit).orderBy(within)))
-    out = ranked.join(offsets.select(unit, "__row_off", start_col.alias("__start_v")), unit)
-    return out.withColumn(id_col, (F.coalesce(F.col("__start_v"), F.lit(0)) + F.col("__row_off")
-                                   + F.col("__rank")).cast("bigint")).drop("__rank", "__row_off", "__start_v")
-
-
-def _running_offsets(numbered: DataFrame, seq: str, size: str) -> DataFrame:
-    """Exclusive running sum of ``size`` over the dense sequence ``seq``.
+    numbered = assign_dense_ids(units, order, 0, id_col="__seq") \
+        .withColumn("__block", F.floor((F.col("__seq") - 1) / F.lit(ROWS_PER_TASK)))
+    earlier = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("__block").orderBy("__seq").rowsBetween(Window.unboundedPreceding, -1)
+    totals = numbered.groupBy("__block").agg(*[F.sum(a).alias(a) for a in amounts])
+    # One row per block.
+    starts = totals.select("__block", *[F.sum(a).over(earlier).alias(f"__start_{a}") for a in amounts])
+    return numbered.join(F.broadcast(starts), "__block").select(*units.columns, *[
+        (F.coalesce(f"__start_{a}", F.lit(0)) + F.coalesce(F.sum(a).over(inside), F.lit(0))).alias(f"{a}_before")
+        for a in amounts])
+
+
+def assign_ids_by_unit(rows: DataFrame, units: DataFrame, unit: str, within: str, id_col: str = "id") -> DataFrame:
+    """Dense ids when rows come in small ordered units (such as insert batches).
 
-    Uses the same partition-offset scheme as ``assign_dense_ids``: range
-    partitions on ``seq`` compute local running sums, and a small table of
-    partition totals supplies each partition's base.
+    ``units`` has one row per unit with ``first_id``, the id of its first row.
+    A unit must be small enough for one task, which holds for insert batches
+    (at most 1,000 rows each).
     """
-    spark = numbered.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.floor((F.col(seq) - 1) / F.lit(max(1, _bucket_width(numbered, seq, n))))
-    with_b = numbered.withColumn("__b", bucket)
-    totals = with_b.groupBy("__b").agg(F.sum(size).alias("__bt"))
-    base = totals.select("__b", F.coalesce(F.sum("__bt").over(
-        Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__base"))
-    local = F.sum(size).over(Window.partitionBy("__b").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1))
-    return (with_b.withColumn("__local", F.coalesce(local, F.lit(0)))
-            .join(F.broadcast(base), "__b")
-            .withColumn("__row_off", F.col("__base") + F.col("__local"))
-            .drop("__b", "__local", "__base"))
-
-
-def _bucket_width(df: DataFrame, seq: str, n: int) -> int:
-    total = df.agg(F.max(seq)).first()[0] or 0
-    return max(1, -(-int(total) // max(1, n)))
+    rank = F.row_number().over(Window.partitionBy(unit).orderBy(within))
+    ranked = rows.withColumn("__rank", rank).join(units.select(unit, "first_id"), unit)
+    return ranked.withColumn(id_col, (F.col("first_id") + F.col("__rank") - 1).cast("bigint")).drop("__rank", "first_id")

@@ -9,17 +9,22 @@ still turn into a broadcast or split when it sees the real sizes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirespark.session import materialize
+
 BROADCAST_MAX_ROWS = 200_000
 
 
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; counting stops beyond that."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when df provably has at most ``max_rows`` rows, else df."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
 def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
@@ -42,12 +47,20 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     return joined
 
 
-def key_present(fact: DataFrame, keys: DataFrame, fact_col: Column | str, flag: str,
+def key_present(fact: DataFrame, keys: DataFrame, fact_col: str, flag: str,
                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Add boolean ``flag``: true when the fact's value occurs in the one-column ``keys``."""
-    k = "__present_key"
-    small = bounded_broadcast(
-        keys.select(F.col(keys.columns[0]).alias(k)).where(F.col(k).isNotNull()).distinct(), max_rows)
-    c = F.col(fact_col) if isinstance(fact_col, str) else fact_col
-    out = fact.join(small.withColumn(flag, F.lit(True)), c == F.col(k), "left").drop(k)
-    return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    """Add boolean ``flag``: true when the fact's value occurs in the one-column ``keys``.
+
+    Few keys are broadcast.  With many, the facts still do not move: only their
+    distinct values meet the keys in a shuffle, and the values found missing,
+    usually few, are broadcast instead.
+    """
+    k, value = "__present_key", F.col(fact_col)
+    keys = keys.select(F.col(keys.columns[0]).alias(k)).where(F.col(k).isNotNull()).distinct()
+    if has_at_most(keys, max_rows):
+        out = fact.join(F.broadcast(keys).withColumn(flag, F.lit(True)), value == F.col(k), "left").drop(k)
+        return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    missing = materialize(fact.select(value.alias("__value")).where("__value is not null").distinct()
+                          .join(keys, F.col("__value") == F.col(k), "left_anti"), "missing-keys")
+    out = fact.join(bounded_broadcast(missing, max_rows), value == F.col("__value"), "left")
+    return out.withColumn(flag, value.isNotNull() & F.col("__value").isNull()).drop("__value")

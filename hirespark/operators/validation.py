@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hirespark.contracts import CONTRACTS, TableContract
 from hirespark.functions.datetimes import hire_time_from_parts_sql, hire_time_parts
-from hirespark.functions.json_types import json_type, with_type_names
+from hirespark.functions.json_types import with_type_names
 
 
 def field(entry: Column, name: str) -> Column:
@@ -69,15 +69,32 @@ def row_reasons_sql(contract: TableContract) -> str:
             f"ELSE array_compact(array({', '.join(parts)})) END")
 
 
-def add_reasons(entries: DataFrame, entry: str = "entry", raw: str = "raw",
-                table_name: str = "table_name") -> DataFrame:
-    """Adds ``reasons`` for rows of any known table, chosen by the row's table name."""
+def value_sql(name: str, kind: str, entry: str = "entry") -> str:
+    """SQL for the accepted value of a key: text as written, integers (booleans as 1/0) as decimal(38,0)."""
+    if kind == "string":
+        return f"try_variant_get(`{entry}`, '$.{name}', 'string')"
+    return (f"CASE WHEN `__t_{name}` = 'bool' THEN CAST(CAST(try_variant_get(`{entry}`, '$.{name}', 'boolean') AS INT) "
+            f"AS DECIMAL(38,0)) ELSE try_variant_get(`{entry}`, '$.{name}', 'decimal(38,0)') END")
+
+
+def add_reasons(entries: DataFrame, entry: str = "entry", raw: str = "raw", table_name: str = "table_name",
+                values: bool = False) -> DataFrame:
+    """Adds ``reasons`` for rows of any known table, chosen by the row's table name.
+
+    With ``values`` it also adds one column per key of any table, holding the
+    accepted rows' values.
+    """
     typed = with_field_types(entries, entry, raw)
     branches = " ".join(f"WHEN `{table_name}` = '{name}' THEN {row_reasons_sql(contract)}"
                         for name, contract in CONTRACTS.items())
+    kinds = {s.name: s.json_kind for c in CONTRACTS.values() for s in c.insert_specs}
     helper = {"__ptype", "__dt_ok", "__keys"} | {f"__t_{k}" for k in ROW_KEYS}
-    return typed.select(*[F.col(f"`{c}`") for c in typed.columns if c not in helper],
-                        F.expr(f"CASE {branches} END").alias("reasons"))
+    kept = [F.col(f"`{c}`") for c in typed.columns if c not in helper]
+    judged = typed.select(*(["*"] if values else kept), F.expr(f"CASE {branches} END").alias("reasons"))
+    if not values:
+        return judged
+    return judged.select(*kept, "reasons", *[
+        F.expr(f"CASE WHEN size(reasons) = 0 THEN {value_sql(k, kinds[k], entry)} END").alias(k) for k in ROW_KEYS])
 
 
 def reason_code(reason: Column) -> Column:
@@ -85,12 +102,3 @@ def reason_code(reason: Column) -> Column:
     two = F.regexp_extract(reason, r"^([^:]+:[^:]+)", 1)
     return F.when(reason.startswith("wrong_type:") | reason.startswith("bad_format:"), two) \
         .otherwise(F.substring_index(reason, ":", 1))
-
-
-def typed_value(entry: Column, name: str, kind: str) -> Column:
-    """The accepted value of a column: text as written, integers (booleans as 1/0) as decimal(38,0)."""
-    v = field(entry, name)
-    if kind == "string":
-        return F.try_variant_get(v, "$", "string")
-    return (F.when(json_type(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("int").cast("decimal(38,0)"))
-            .otherwise(F.try_variant_get(v, "$", "decimal(38,0)")))

@@ -9,29 +9,31 @@ Parents load first: rows of loaded ``departments`` and ``jobs`` batches get
 their new ids before hire rows are checked against them.  New ids are dense,
 in (received_at, batch_id, idx) order, after each table's current maximum.
 
-Everything is one parse of the payloads into a variant, narrow projections,
-group-bys on batch id and joins with size-checked broadcasts; the validated
-entries are checkpointed once so the branches do not parse payloads again.
+The payloads are parsed once: the judged and typed entries are written, and
+everything after that reads them with narrow projections, group-bys on batch
+id and joins with size-checked broadcasts.
 """
 
 from __future__ import annotations
 
 import itertools
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirespark.contracts import CONTRACTS, DEPARTMENTS, HIRED_EMPLOYEES, INT32_MAX, INT32_MIN, JOBS
+from hirespark.contracts import CONTRACTS, HIRED_EMPLOYEES
 from hirespark.functions.datetimes import with_hire_time
 from hirespark.functions.json_types import json_type
-from hirespark.operators.constraints import gate_units
+from hirespark.operators.constraints import out_of_int32
 from hirespark.operators.filters import keep_where
-from hirespark.operators.ids import _running_offsets, assign_dense_ids, assign_ids_by_unit
-from hirespark.operators.joins import key_present
-from hirespark.session import materialize
-from hirespark.operators.validation import add_reasons, field, reason_code, typed_value
+from hirespark.operators.ids import assign_ids_by_unit, running_total
+from hirespark.operators.joins import bounded_broadcast, key_present
+from hirespark.operators.validation import add_reasons, field, reason_code
+from hirespark.session import materialize, staged_run
 from hirespark.sources.batches import parse_batches, parse_envelopes, spread, unpack_entries
+from hirespark.sources.rejects import REJECTS
 
 # Accepted-row columns, in the order used to name the first constraint break.
 ROW_COLUMNS = ("name", "datetime", "department_id", "job_id", "job", "department")
@@ -105,195 +107,141 @@ def late_batch_rows(batches: DataFrame) -> DataFrame:
         F.max(delay).cast("int").alias("max_delay"))
 
 
-def _typed(validated: DataFrame) -> DataFrame:
-    """Accepted rows with their values typed; integers kept exact as decimal(38,0)."""
-    acc = validated.where(F.size("reasons") == 0)
-    cols = []
-    for c in ROW_COLUMNS:
-        applies = None
-        for name, contract in CONTRACTS.items():
-            if c in contract.insert_columns:
-                cond = F.col("table_name") == name
-                applies = cond if applies is None else applies | cond
-        cols.append(F.when(applies, typed_value(F.col("entry"), c, _KINDS[c])).alias(c))
-    return acc.select("batch_id", "received_at", "table_name", "idx", *cols)
+def staged_entries(batches: DataFrame) -> DataFrame:
+    """All entries of all batches, judged and typed in one pass over the payloads and written once.
 
+    Columns: batch_id, received_at, table_name, ``refused`` (the envelope's
+    reason; such a batch has one row without ``idx``), idx, ``reasons``, the
+    text ``raw`` of rejected entries, and the values of accepted ones, with
+    integers kept exact as decimal(38,0).
+    """
+    entries = unpack_entries(parse_batches(spread(batches, "batch_id")), outer=True)
+    judged = add_reasons(entries, values=True)
+    return materialize(judged.select(
+        "batch_id", "received_at", "table_name", F.col("reason").alias("refused"), "idx", "reasons",
+        F.when(F.size("reasons") > 0, F.col("raw")).alias("raw"), *ROW_COLUMNS), "batch-entries")
 
-def _parent_ids(df: DataFrame) -> DataFrame:
-    return df.select(F.col("id").cast("decimal(38,0)").alias("pid"))
 
+def _accepted() -> Column:
+    return F.col("idx").isNotNull() & (F.size("reasons") == 0)
 
-@dataclass
-class IngestPlan:
-    outcomes: DataFrame  # batch_id, table_name, status, inserted, rejected
-    rejects: DataFrame  # table_name, unit, idx, row_data, reason
-    gating: DataFrame  # voided batches: batch_id, first_idx, cause, voided_rows
-    new_rows: dict  # table -> rows to append (contract columns, with new ids)
 
+def _own_break(column: str) -> Column:
+    """The constraint that a value breaks by itself, or null."""
+    value = F.col(column)
+    if column in _MAX_LEN:
+        return F.when(F.length(value) > _MAX_LEN[column], F.lit(f"too_long:{column}"))
+    if _KINDS[column] == "integer":
+        return F.when(out_of_int32(value), F.lit(f"out_of_range:{column}"))
+    return F.lit(None).cast("string")
+
+
+def _new_parents(entries: DataFrame) -> DataFrame:
+    """Rows that each loadable batch adds to a parent table; only its own values can void such a batch."""
+    own = F.coalesce(*[_own_break(c) for c in ROW_COLUMNS])
+    return entries.where(F.col("table_name").isin(*_PARENT.values()) & _accepted()) \
+        .groupBy("batch_id", "table_name").agg(F.count(F.lit(1)).alias("n"), F.count(own).alias("breaks")) \
+        .where("breaks = 0").select("batch_id", *[
+            F.when(F.col("table_name") == p, F.col("n")).otherwise(0).alias(p) for p in _PARENT.values()])
 
-def plan_ingest(batches: DataFrame, departments: DataFrame, jobs: DataFrame, hires: DataFrame,
-                parents_first: bool = True, checkpoint: bool = True, with_ids: bool = True) -> IngestPlan:
-    """Lazily plan the ingest of ``batches`` against the current tables.
+
+def batch_verdicts(entries: DataFrame, tables: dict[str, DataFrame], parents_first: bool = True) -> DataFrame:
+    """One row per batch of ``entries``: counts of accepted and rejected entries, and the first constraint break.
 
     With ``parents_first`` every loaded parent batch counts before any hire
     batch; otherwise a hire batch sees only parent batches received before it
     (ties broken by batch id), as when batches are applied in arrival order.
-    Without ``with_ids`` the new rows are not numbered (``new_rows`` is
-    empty), for callers that need only outcomes or gating.
     """
-    # One parse of the payloads: envelopes, the rows variant and the raw entry
-    # texts are staged together; entries and per-batch outcomes both read it.
-    env = parse_batches(spread(batches, "batch_id")).select(
-        "batch_id", "received_at", "table_name", "n_rows", "reason", "rows_doc", "raw_rows")
-    if checkpoint:
-        env = materialize(env, "batch-envelopes")
-    validated = add_reasons(unpack_entries(env))
-    validated = validated.select("batch_id", "received_at", "table_name", "idx", "entry", "raw", "reasons")
-    if checkpoint:
-        validated = materialize(validated, "batch-entries")
-    typed = _typed(validated)
-
-    # Constraint breaks that do not depend on other batches.
-    def local_break(c: str) -> Column:
-        col = F.col(c)
-        if c in _MAX_LEN:
-            return F.when(F.length(col) > _MAX_LEN[c], F.lit(f"too_long:{c}"))
-        if _KINDS[c] == "integer":
-            return F.when((col < F.lit(INT32_MIN)) | (col > F.lit(INT32_MAX)), F.lit(f"out_of_range:{c}"))
-        return F.lit(None).cast("string")
-
-    typed = typed.withColumn("__local", F.array(*[local_break(c) for c in ROW_COLUMNS]))
-
-    # Parent batches (departments, jobs): only local breaks can void them.
-    parent_names = [DEPARTMENTS.name, JOBS.name]
-    per_batch_local = typed.groupBy("batch_id").agg(
-        F.count_if(F.size(F.array_compact("__local")) > 0).alias("__local_breaks"),
-        F.count(F.lit(1)).alias("__accepted"))
-    parent_rows = typed.where(F.col("table_name").isin(*parent_names)).join(per_batch_local, "batch_id")
-    loaded_parent_rows = parent_rows.where(F.col("__local_breaks") == 0)
-
-    maxima = {
-        "departments": departments.agg(F.max("id")).scalar(),
-        "jobs": jobs.agg(F.max("id")).scalar(),
-        "hired_employees": hires.agg(F.max("id")).scalar(),
-    }
-
-    hires_typed = typed.where(F.col("table_name") == HIRED_EMPLOYEES.name)
+    parents = _new_parents(entries)
+    names = list(_PARENT.values())
     if parents_first:
-        new_counts = {p: loaded_parent_rows.where(F.col("table_name") == p).agg(F.count(F.lit(1))).scalar()
-                      for p in parent_names}
-        hires_typed = hires_typed.withColumn("__new_departments", new_counts["departments"]) \
-                                 .withColumn("__new_jobs", new_counts["jobs"])
+        judged = entries.withColumns({f"{p}_before": parents.agg(F.sum(p)).scalar() for p in names})
     else:
-        hires_typed = hires_typed.join(_parents_before(batches, loaded_parent_rows), "batch_id", "left")
-
-    for c, parent in _PARENT.items():
-        existing = departments if parent == "departments" else jobs
-        hires_typed = key_present(hires_typed, _parent_ids(existing), c, f"__has_{c}")
-        new_n = F.coalesce(F.col(f"__new_{parent}"), F.lit(0))
-        base = F.coalesce(maxima[parent], F.lit(0))
-        is_new = (F.col(c) > base) & (F.col(c) <= base + new_n)
-        hires_typed = hires_typed.withColumn(
-            f"__orphan_{c}", F.when(F.col(c).isNotNull() & ~(F.col(f"__has_{c}") | is_new), F.lit(f"orphan:{c}")))
-
-    def first_cause(df: DataFrame, with_orphans: bool) -> DataFrame:
-        causes = []
-        for i, c in enumerate(ROW_COLUMNS):
-            causes.append(F.col("__local")[i])
-            if with_orphans and c in _PARENT:
-                causes.append(F.col(f"__orphan_{c}"))
-        return df.withColumn("cause", F.try_element_at(F.array_compact(F.array(*causes)), F.lit(1)))
-
-    keep = ["batch_id", "received_at", "table_name", "idx", *ROW_COLUMNS]
-    judged = first_cause(hires_typed, True).select(*keep, "cause").unionByName(
-        first_cause(typed.where(F.col("table_name").isin(*parent_names)), False).select(*keep, "cause"))
-
-    per_batch = judged.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("accepted"),
-        F.min(F.when(F.col("cause").isNotNull(), F.col("idx"))).alias("first_idx"),
-        F.min_by(F.when(F.col("cause").isNotNull(), F.col("cause")),
-                 F.when(F.col("cause").isNotNull(), F.col("idx"))).alias("cause"))
-    gating = per_batch.where(F.col("first_idx").isNotNull()).select(
-        "batch_id", F.col("first_idx").cast("int").alias("first_idx"), "cause",
-        F.col("accepted").alias("voided_rows"))
-
-    rejected_counts = validated.groupBy("batch_id").agg(F.count_if(F.size("reasons") > 0).alias("rejected"))
-    outcomes = (env.select("batch_id", "table_name", "reason")
-                .join(per_batch.select("batch_id", "accepted", "first_idx"), "batch_id", "left")
-                .join(rejected_counts, "batch_id", "left")
-                .select("batch_id", "table_name",
-                        F.when(F.col("reason").isNotNull(), "refused")
-                        .when(F.col("first_idx").isNotNull(), "voided").otherwise("loaded").alias("status"),
-                        F.when(F.col("reason").isNull() & F.col("first_idx").isNull(),
-                               F.coalesce("accepted", F.lit(0))).otherwise(0).cast("bigint").alias("inserted"),
-                        F.when(F.col("reason").isNull(), F.coalesce("rejected", F.lit(0)))
-                        .otherwise(0).cast("bigint").alias("rejected")))
-
-    rejects = rejected_rows(validated)
-    if not with_ids:
-        return IngestPlan(outcomes=outcomes, rejects=rejects, gating=gating, new_rows={})
-    loaded = gate_units(judged, gating, "batch_id")
-    if checkpoint:
-        loaded = materialize(loaded, "batch-loaded")
-    spark = batches.sparkSession
-    starts = None
-    for name in CONTRACTS:
-        row = spark.range(1).select(F.lit(name).alias("table_name"), F.coalesce(maxima[name], F.lit(0)).alias("start"))
-        starts = row if starts is None else starts.unionByName(row)
-    numbered = assign_ids_by_unit(loaded, ["received_at", "batch_id"], "batch_id", "idx", starts,
-                                  group="table_name")
-    if checkpoint:
-        numbered = materialize(numbered, "batch-numbered")
-    new_rows = {}
-    for name, contract in CONTRACTS.items():
-        new_rows[name] = numbered.where(F.col("table_name") == name).select(
-            "id", *[F.col(c).cast(contract.spec(c).dtype).alias(c) for c in contract.insert_columns])
-    return IngestPlan(outcomes=outcomes, rejects=rejects, gating=gating, new_rows=new_rows)
-
-
-def _parents_before(batches: DataFrame, loaded_parent_rows: DataFrame) -> DataFrame:
-    """For every batch, the parent rows loaded by batches received before it.
-
-    Batches are numbered densely in (received_at, batch_id) order without a
-    single-task sort, and an exclusive running sum of each batch's new parent
-    rows is taken over that order.
+        arrivals = entries.select("batch_id", "received_at").distinct().join(parents, "batch_id", "left").fillna(0, names)
+        before = running_total(arrivals, ["received_at", "batch_id"], names)
+        judged = entries.join(bounded_broadcast(before.select("batch_id", *[f"{p}_before" for p in names])), "batch_id", "left")
+    causes = []
+    for c in ROW_COLUMNS:
+        causes.append(_own_break(c))
+        if c in _PARENT:
+            parent = _PARENT[c]
+            judged = key_present(judged, tables[parent].select(F.col("id").cast("decimal(38,0)")), c, f"__has_{c}")
+            last = F.coalesce(tables[parent].agg(F.max("id")).scalar(), F.lit(0))
+            is_new = (F.col(c) > last) & (F.col(c) <= last + F.coalesce(F.col(f"{parent}_before"), F.lit(0)))
+            causes.append(F.when(F.col(c).isNotNull() & ~(F.col(f"__has_{c}") | is_new), F.lit(f"orphan:{c}")))
+    cause = F.coalesce(*causes)
+    return judged.groupBy("batch_id", "received_at", "table_name", "refused").agg(
+        F.count_if(_accepted()).alias("accepted"),
+        F.count_if(F.size("reasons") > 0).alias("rejected"),
+        F.min(F.when(cause.isNotNull(), F.struct("idx", cause.alias("cause")))).alias("first"))
+
+
+@dataclass
+class IngestPlan:
+    outcomes: DataFrame  # batch_id, table_name, status, inserted, rejected
+    rejects: DataFrame  # table_name, unit, idx, row_data, reason
+    gating: DataFrame  # voided batches: batch_id, first_idx, cause, voided_rows
+    new_rows: dict  # table -> rows to append (contract columns, with new ids)
+
+
+def plan_ingest(batches: DataFrame, departments: DataFrame, jobs: DataFrame, hires: DataFrame,
+                parents_first: bool = True, with_ids: bool = True) -> IngestPlan:
+    """Plan the ingest of ``batches`` against the current tables.
+
+    Two things are written on the way: the judged entries, from which rejects
+    and new rows are read, and one verdict per batch, which decides what loads.
+    ``parents_first`` is explained at ``batch_verdicts``.  Without ``with_ids``
+    the new rows are not numbered (``new_rows`` is empty), for callers that
+    need only outcomes or gating.
     """
-    per = loaded_parent_rows.groupBy("batch_id").agg(
-        F.count_if(F.col("table_name") == "departments").alias("__d"),
-        F.count_if(F.col("table_name") == "jobs").alias("__j"))
-    allb = batches.select("batch_id", "received_at").join(per, "batch_id", "left").fillna(0, ["__d", "__j"])
-    numbered = assign_dense_ids(allb, ["received_at", "batch_id"], 0, id_col="__seq")
-    d = _running_offsets(numbered, "__seq", "__d").withColumnRenamed("__row_off", "__new_departments")
-    j = _running_offsets(numbered.select("batch_id", "__seq", "__j"), "__seq", "__j") \
-        .select("batch_id", F.col("__row_off").alias("__new_jobs"))
-    return d.select("batch_id", "__new_departments").join(j, "batch_id")
-
-
-def run_ingest(batches: DataFrame, store, run_id: str, parents_first: bool = True,
-               rejects_root: str | None = None) -> DataFrame:
+    tables = {"departments": departments, "jobs": jobs, "hired_employees": hires}
+    entries = staged_entries(batches)
+    verdicts = materialize(batch_verdicts(entries, tables, parents_first), "batch-verdicts")
+    status = F.when(F.col("refused").isNotNull(), "refused").when(F.col("first").isNotNull(), "voided").otherwise("loaded")
+    outcomes = verdicts.select("batch_id", "table_name", status.alias("status"),
+                               F.when(status == "loaded", F.col("accepted")).otherwise(0).alias("inserted"), "rejected")
+    gating = verdicts.where("first is not null").select(
+        "batch_id", "first.idx", "first.cause", F.col("accepted").alias("voided_rows")).withColumnRenamed("idx", "first_idx")
+    plan = IngestPlan(outcomes=outcomes, rejects=rejected_rows(entries), gating=gating, new_rows={})
+    if with_ids:
+        loading = verdicts.where((status == "loaded") & (F.col("accepted") > 0))
+        units = materialize(_first_ids(loading, tables), "batch-ids")
+        for name, contract in CONTRACTS.items():
+            rows = entries.where((F.col("table_name") == name) & _accepted())
+            plan.new_rows[name] = assign_ids_by_unit(rows, units, "batch_id", "idx").select(
+                "id", *[F.col(c).cast(contract.spec(c).dtype).alias(c) for c in contract.insert_columns])
+    return plan
+
+
+def _first_ids(loading: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """The first new id of every loading batch: each table's ids go on from its largest, batches in order of arrival."""
+    before = running_total(loading.select("table_name", "received_at", "batch_id", "accepted"),
+                           ["table_name", "received_at", "batch_id"], ["accepted"])
+    last = reduce(DataFrame.unionByName, [df.agg(F.coalesce(F.max("id"), F.lit(0)).alias("last"))
+                                          .withColumn("table_name", F.lit(name)) for name, df in tables.items()])
+    # One row per table.
+    starts = before.groupBy("table_name").agg(F.min("accepted_before").alias("start")).join(F.broadcast(last), "table_name")
+    return before.join(F.broadcast(starts), "table_name").select(
+        "batch_id", (F.col("last") + F.col("accepted_before") - F.col("start") + 1).alias("first_id"))
+
+
+OUTCOMES = "batch_outcomes"  # the log of a table store that holds them
+OUTCOME_SCHEMA = "batch_id BIGINT, table_name STRING, status STRING, inserted BIGINT, rejected BIGINT"
+
+
+def run_ingest(batches: DataFrame, store, run_id: str, parents_first: bool = True) -> DataFrame:
     """Ingest ``batches`` into ``store`` and return the per-batch outcomes.
 
-    The plan is computed from the tables as they stand, its outcomes and new
-    rows are written under the store's ``ingest/<run_id>`` folder, rejects are
-    written to the rejects sink, and finally the new rows are appended to
-    their tables, parents first.  Running the same ``run_id`` again gives the
+    New rows of all tables, rejects and outcomes are committed together, so a
+    run that dies changes nothing.  Running the same ``run_id`` again gives the
     same tables, ids and rejects as running it once.
     """
-    from hirespark.contracts import parent_first
-    from hirespark.sources.rejects import append_rejects
-
-    spark = batches.sparkSession
     own = [run_id]  # what an earlier attempt of this run loaded does not count
-    plan = plan_ingest(batches, store.read("departments", own), store.read("jobs", own),
-                       store.read("hired_employees", own), parents_first=parents_first)
-    out = f"{store.root}/ingest/{run_id}"
-    plan.outcomes.write.mode("overwrite").parquet(f"{out}/outcomes")
-    # Rejects and new rows come from frames already written once by the plan,
-    # so they no longer depend on the tables they are appended to.
-    append_rejects(plan.rejects, rejects_root or f"{store.root}/rejects", run_id)
-    for name in parent_first():
-        store.write_load(name, plan.new_rows[name], run_id)
-    return spark.read.parquet(f"{out}/outcomes")
+    with staged_run():
+        plan = plan_ingest(batches, *(store.read(name, own) for name in ("departments", "jobs", "hired_employees")),
+                           parents_first=parents_first)
+        store.commit(plan.new_rows | {REJECTS: plan.rejects, OUTCOMES: plan.outcomes}, run_id)
+    return store.read_load(OUTCOMES, run_id, OUTCOME_SCHEMA)
 
 
 def batch_load_summary(outcomes: DataFrame) -> DataFrame:

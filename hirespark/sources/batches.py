@@ -72,9 +72,12 @@ def parse_batches(batches: DataFrame, max_rows: int = MAX_BATCH_ROWS) -> DataFra
     return env.withColumn("raw_rows", F.when(F.col("reason").isNull(), raw))
 
 
-def unpack_entries(envelopes: DataFrame) -> DataFrame:
+def unpack_entries(envelopes: DataFrame, outer: bool = False) -> DataFrame:
     """One row per entry of passing batches: batch columns plus ``idx``, ``entry`` and ``raw``.
 
+    With ``outer`` a refused batch keeps one row without an entry, and all rows
+    keep the batch's ``reason``.
+
     The entries as variants and as raw text are zipped and exploded together,
     so each output row carries only its own entry.
     """
@@ -83,11 +86,12 @@ def unpack_entries(envelopes: DataFrame) -> DataFrame:
         raw_rows = F.col("raw_rows")
     else:
         raw_rows = F.from_json("payload", "struct<rows: array<string>>").getField("rows")
-    keep = [c for c in passing.columns if c not in ("doc", "rows_doc", "payload", "reason", "raw_rows")]
+    dropped = ("doc", "rows_doc", "payload", "raw_rows") + (() if outer else ("reason",))
+    keep = [c for c in passing.columns if c not in dropped]
     pairs = F.arrays_zip(F.try_variant_get("rows_doc", "$", "array<variant>").alias("entry"), raw_rows.alias("raw"))
     # Refused batches yield no entries; the verdict is read, not recomputed.
     pairs = F.when(F.col("reason").isNull(), pairs)
-    exploded = passing.select(*keep, F.posexplode(pairs).alias("idx", "__pair"))
+    exploded = passing.select(*keep, (F.posexplode_outer if outer else F.posexplode)(pairs).alias("idx", "__pair"))
     exploded = exploded.select(*keep, F.col("idx").cast("int").alias("idx"), F.col("__pair.entry").alias("entry"),
                                F.col("__pair.raw").alias("__raw"))
     exploded = with_type_name(exploded, F.col("entry"), "__name")

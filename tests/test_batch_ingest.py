@@ -87,7 +87,7 @@ def test_ingest_appends_and_quarantines(spark, workdir):
     assert out.count() == 6
     assert store.read("hired_employees").count() == 1 + 4
     assert store.read("departments").count() == 3
-    rejects = spark.read.json(f"{workdir}/rejects")
+    rejects = store.read("rejects")
     assert rejects.count() == 1
     row = rejects.first()
     assert row.table_name == "hired_employees" and row.unit == "2" and row.idx == 1

@@ -4,25 +4,33 @@ from __future__ import annotations
 
 import random
 
+from hirespark.operators import ids
+from hirespark.operators.ids import assign_dense_ids, assign_ids_by_unit, running_total
 
-from hirespark.operators.ids import assign_dense_ids, assign_ids_by_unit
 
-
-def test_dense_ids_follow_the_order_for_any_split(spark):
+def test_dense_ids_follow_the_order_for_any_split(spark, monkeypatch):
     rng = random.Random(7)
     rows = [(f"p{rng.randint(0, 5)}", rng.randint(1, 10_000)) for _ in range(3000)]
     rows = list({r: None for r in rows})
     df = spark.createDataFrame(rows, "path string, line_no bigint")
     want = {r: 100 + i + 1 for i, r in enumerate(sorted(rows))}
     for parts in (1, 3, 17):
-        got = assign_dense_ids(df.repartition(parts), ["path", "line_no"], 100, partitions=parts).collect()
+        monkeypatch.setattr(ids, "ROWS_PER_TASK", 3000 // parts)
+        got = assign_dense_ids(df.repartition(parts), ["path", "line_no"], 100).collect()
         assert {(r.path, r.line_no): r.id for r in got} == want
 
 
-def test_unit_ids_restart_per_group(spark):
-    rows = [("a", 2, 1, 0), ("a", 2, 1, 1), ("a", 1, 2, 0), ("b", 1, 3, 0), ("b", 1, 3, 1), ("a", 3, 4, 0)]
-    df = spark.createDataFrame(rows, "t string, received bigint, batch bigint, idx bigint")
-    starts = spark.createDataFrame([("a", 10), ("b", 0)], "t string, start bigint")
-    got = {(r.batch, r.idx): r.id for r in
-           assign_ids_by_unit(df, ["received", "batch"], "batch", "idx", starts, group="t").collect()}
-    assert got == {(2, 0): 11, (1, 0): 12, (1, 1): 13, (4, 0): 14, (3, 0): 1, (3, 1): 2}
+def test_sums_and_ids_are_the_same_in_many_ranges(spark, monkeypatch):
+    monkeypatch.setattr(ids, "ROWS_PER_TASK", 7)
+    amounts = [random.Random(i).randint(0, 9) for i in range(100)]
+    df = spark.createDataFrame(list(enumerate(amounts)), "k bigint, n bigint").repartition(3)
+    assert {r.k: r.n_before for r in running_total(df, ["k"], ["n"]).collect()} == \
+        {k: sum(amounts[:k]) for k in range(100)}
+    assert {r.k: r.id for r in assign_dense_ids(df, ["k"], None).collect()} == {k: k + 1 for k in range(100)}
+
+
+def test_rows_of_a_unit_follow_its_first_id(spark):
+    rows = spark.createDataFrame([(2, 5), (2, 0), (1, 3), (9, 9)], "batch bigint, idx bigint")
+    units = spark.createDataFrame([(2, 11), (1, 13)], "batch bigint, first_id bigint")
+    assert {(r.batch, r.idx): r.id for r in assign_ids_by_unit(rows, units, "batch", "idx").collect()} == \
+        {(2, 0): 11, (2, 5): 12, (1, 3): 13}

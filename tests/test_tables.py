@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime
+import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 from hirespark.functions.csv_fields import csv_fields
 from hirespark.functions.export import normalize_for_export
 from hirespark.plans import batch_ingest, csv_load
-from hirespark.sources.rejects import read_rejects
+from hirespark.session import checkpoint_root
+from hirespark.sources import tables
 from hirespark.sources.tables import TableStore, read_input
 
 
@@ -25,6 +28,67 @@ def test_a_failed_replacement_leaves_the_table_and_an_empty_one_empties_it(spark
     assert store.read("jobs").count() == 0
 
 
+def test_a_load_that_dies_changes_nothing_and_its_rerun_equals_one_clean_run(spark, workdir, monkeypatch):
+    schema = "id bigint, job string"
+    first, more = ([(1, "Analyst"), (2, "Clerk")], schema), ([(3, "Driver")], schema)
+    for store, publish in ((TableStore(spark, f"{workdir}/a"), "write_load"), (TableStore(spark, f"{workdir}/b"), "replace")):
+        def die(*args):
+            raise OSError("made up for the test")
+
+        def jobs():
+            return sorted(map(tuple, TableStore(spark, store.root).read("jobs").collect()))
+
+        # Killed before the commit, and while Spark was still writing it or its files.
+        with monkeypatch.context() as broken:
+            broken.setattr(store, "_publish", die)
+            with pytest.raises(OSError):
+                getattr(store, publish)("jobs", spark.createDataFrame(*first), "one")
+        for folder in ("manifest/commit=1/_temporary/0", "jobs/attempt=dead/_temporary/0"):
+            os.makedirs(f"{store.root}/migration_tables/{folder}")
+        assert jobs() == []
+        getattr(store, publish)("jobs", spark.createDataFrame(*first), "one")
+        assert jobs() == first[0]
+        with monkeypatch.context() as broken:
+            broken.setattr(store, "_publish", die)
+            with pytest.raises(OSError):
+                getattr(store, publish)("jobs", spark.createDataFrame(*more), "two")
+        assert jobs() == first[0]
+        getattr(store, publish)("jobs", spark.createDataFrame(*more), "two")
+        assert jobs() == (first[0] + more[0] if publish == "write_load" else more[0])
+
+
+def test_small_loads_are_merged_and_the_last_can_be_repeated(spark, small_dir, workdir, monkeypatch):
+    monkeypatch.setattr(tables, "SMALL_LOADS", 3)
+    store = TableStore(spark, workdir, base=small_dir)
+    base, logs = store.count("jobs"), {"seen": "n bigint"}
+    for n in range(9):
+        rejects = [("jobs", "u", n, "{}", ["made_up"])]
+        for attempt in range(1 + n % 2):   # every other load runs twice
+            store.merge_small_loads(logs, keep=f"load-{n}")
+            store.commit({"jobs": spark.createDataFrame([(1000 + n, "x")], "id bigint, job string"),
+                          "seen": spark.createDataFrame([(n,)], "n bigint"),
+                          "rejects": spark.createDataFrame(
+                              rejects, "table_name string, unit string, idx bigint, row_data string, reason array<string>")},
+                         f"load-{n}")
+    assert store.count("jobs") == store.read("jobs").count() == base + 9
+    assert sorted(r.n for r in store.read("seen", schema=logs["seen"]).collect()) == list(range(9))
+    assert sorted(r.idx for r in store.read("rejects").collect()) == list(range(9))
+    assert len(store.loads("jobs")) <= 5
+    assert len(glob.glob(f"{workdir}/migration_tables/seen/*")) <= 10
+    assert len(glob.glob(f"{workdir}/migration_tables/manifest/*")) <= 10
+
+
+def test_runs_leave_no_staged_copies(spark, small_dir, workdir):
+    def staged():
+        return set(glob.glob(checkpoint_root(spark).removeprefix("file:") + "/stage-*"))
+
+    before = staged()
+    store = TableStore(spark, workdir, base=small_dir)
+    assert batch_ingest.run_ingest(read_input(spark, small_dir, "insert_batches"), store, "batches").count() > 0
+    assert csv_load.run_csv_load(read_input(spark, small_dir, "landing_lines"), store, "jobs.csv", "jobs", "files").count() > 0
+    assert staged() == before
+
+
 def test_running_twice_gives_the_same_tables_and_rejects(spark, small_dir, workdir):
     store = TableStore(spark, workdir, base=small_dir)
     batches, lines = read_input(spark, small_dir, "insert_batches"), read_input(spark, small_dir, "landing_lines")
@@ -35,7 +99,7 @@ def test_running_twice_gives_the_same_tables_and_rejects(spark, small_dir, workd
         for _ in range(2):
             run()
             rows = sorted(map(str, store.read("hired_employees").collect()))
-            seen.append((rows, read_rejects(spark, f"{workdir}/rejects").count()))
+            seen.append((rows, store.read("rejects").count()))
         assert seen[0] == seen[1]
 
 
