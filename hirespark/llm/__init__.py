@@ -5,7 +5,8 @@ Each module holds one operator as a function of DataFrames: personal data
 sources to target weights (``source_mix``), language-model scoring
 (``suffix_tree_model``), toxicity (``toxicity``), repetition rules
 (``repetition``), secrets (``secrets``), benchmark decontamination
-(``decontamination``), web-host reputation (``host_reputation``) and repeated
-passages (``repeated_passages``).  ``reports`` applies them to a folder of
+(``decontamination``), web-host reputation (``host_reputation``), repeated
+passages (``repeated_passages``), byte-level BPE (``byte_bpe``), spelling
+variants (``spelling_variants``) and collocations (``collocations``).  ``reports`` applies them to a folder of
 input tables.
 """

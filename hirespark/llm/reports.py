@@ -6,10 +6,12 @@ Each function takes ``(spark, root)``, reads whole tables stored as
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hirespark.llm import (decontamination, host_reputation, near_duplicates, private_spans, repeated_passages,
-                           repetition, secrets, source_mix, suffix_tree_model, toxicity)
+from hirespark.llm import (byte_bpe, collocations, decontamination, host_reputation, near_duplicates, private_spans,
+                           repeated_passages, repetition, secrets, source_mix, spelling_variants, suffix_tree_model, toxicity)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -77,3 +79,25 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages that also stand elsewhere."""
     return repeated_passages.remove_repeats(_table(spark, root, "documents"))
+
+
+def token_ids(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokens of every document, with digests of their ids and of the text they decode to.
+
+    ``tokenizer_dir`` holds the ranks; by default TOKENIZER_DIR names it.
+    """
+    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = _table(spark, root, "documents").selectExpr("cast(doc_id as long) doc_id", "text")
+    return byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks).selectExpr(
+        "doc_id", "bigint(size(ids)) n_tokens", "sha2(array_join(cast(ids as array<string>), ' '), 256) ids_sha256",
+        "sha2(decoded, 256) decoded_sha256")
+
+
+def spelling_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every frequent word with the form and the root that it is a variant of."""
+    return spelling_variants.spelling_forms(spelling_variants.word_counts(_table(spark, root, "documents")))
+
+
+def phrases_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words most belong together."""
+    return collocations.find_collocations(_table(spark, root, "documents"))
