@@ -23,13 +23,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 #: How pieces are cut before merging: contractions, then letters, digits and other signs with one leading space, then space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_PIECES = 500_000    # pieces remembered in a task,
+KNOWN_PIECES = 400_000    # pieces remembered in a task,
 KNOWN_LENGTH = 64         # of at most so many characters each
 
 
@@ -53,31 +54,29 @@ class Pieces(dict):
 
 def merge_pairs(data: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Merge neighbours of ``data`` by lowest rank, leftmost first, until no pair has a rank."""
-    size = len(data)
+    size, worst = len(data), len(ranks)    # the rank of a pair that is no token
     leaves = 1 << max(1, (size - 1).bit_length())
-    none = len(ranks) * leaves             # above every key; a key is rank * leaves + position
+    none = worst * leaves                  # a key is rank * leaves + position, and below this if the pair has a rank
+    rank_of = ranks.get
     after = list(range(1, size + 2))       # where the token at a position ends, and the next one starts
     before = list(range(-1, size))
-    tree = [none] * (2 * leaves)
-    for at in range(size - 1):
-        rank = ranks.get(data[at: at + 2])
-        if rank is not None:
-            tree[leaves + at] = rank * leaves + at
+    tree = [none] * leaves
+    tree += [rank_of(data[at: at + 2], worst) * leaves + at for at in range(size - 1)]
+    tree += [none] * (2 * leaves - len(tree))
     for node in range(leaves - 1, 0, -1):
         low, high = tree[2 * node], tree[2 * node + 1]
         tree[node] = low if low < high else high
-    while tree[1] != none:
-        at = tree[1] & (leaves - 1)
+    while (key := tree[1]) < none:
+        at = key & (leaves - 1)
         gone = after[at]
         end = after[at] = after[gone]
         before[end] = at
-        changed = [(gone, none)]
-        for start, middle in ((at, end), (before[at], at)):
-            if start >= 0:
-                rank = ranks.get(data[start: after[middle]]) if middle < size else None
-                changed.append((start, none if rank is None else rank * leaves + start))
-        for start, key in changed:
-            node = start + leaves
+        start = before[at]
+        changed = [(gone, none), (at, rank_of(data[at: after[end]], worst) * leaves + at if end < size else none)]
+        if start >= 0:
+            changed.append((start, rank_of(data[start: end], worst) * leaves + start))
+        for node, key in changed:
+            node += leaves
             tree[node] = key
             while node > 1:
                 other = tree[node ^ 1]
@@ -139,11 +138,11 @@ def decode_ids(tokens: DataFrame, rank_file: str, column: str = "ids", into: str
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_id = {rank: token for token, rank in parse_ranks(lines).items()}
+        table = pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.binary())
         for batch in batches:
-            texts = (None if ids.as_py() is None else b"".join(map(by_id.__getitem__, ids.values.to_numpy()))
-                     for ids in batch.column(column))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                             names=[*batch.schema.names, into])
+            ids = batch.column(column)
+            parts = pa.ListArray.from_arrays(ids.offsets, table.take(ids.values), mask=ids.is_null())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pc.binary_join(parts, b"")], names=[*batch.schema.names, into])
 
     tokens = tokens.drop(into)
     return tokens.mapInArrow(run, StructType([*tokens.schema, StructField(into, BinaryType())]))
