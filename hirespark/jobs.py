@@ -384,6 +384,36 @@ def nightly_run(spark, root, year: int = DEFAULT_YEAR, at: str = "2024-12-31T02:
     return reports.hires_by_quarter(tables["hired_employees"], tables["departments"], tables["jobs"], year, strict=False)
 
 
+def backup_history(spark, root) -> DataFrame:
+    """Which values every department, job and hire had, from when until when, by all backups."""
+    from hirespark.plans import history
+    return history.backup_history(read_input(spark, root, "snapshot_records"))
+
+
+def fresh_migration(spark, root) -> DataFrame:
+    """Migrate the landing files into new, empty tables; one row per stored hire with the names it refers to."""
+    from hirespark.plans import migration
+    from hirespark.session import scratch_folder
+    from hirespark.sources.tables import TableStore
+    store = TableStore(spark, scratch_folder(spark, "fresh-migration"))
+    return migration.migrate_landing_files(read_input(spark, root, "landing_lines"), store, "migration")
+
+
+def name_retention(spark, root, before: str = "2018-01-01") -> DataFrame:
+    """Remove the names of people hired before a date from tables, files, batches and backups; one report row per place."""
+    from datetime import date
+    from hirespark.plans import retention
+    places = ("hired_employees", "landing_lines", "insert_batches", "snapshot_records")
+    return retention.remove_names(_ingest_store(spark, root, "name-retention"), dict(zip(places, _t(spark, root, *places))),
+                                  date.fromisoformat(before))
+
+
+def reject_repair(spark, root) -> DataFrame:
+    """Mend rejected insert rows whose only fault is their form and load them; one row per rejected entry."""
+    from hirespark.plans import repair
+    return repair.repair_rejects(read_input(spark, root, "insert_batches"), _ingest_store(spark, root, "reject-repair"), "repair")
+
+
 # --- streaming ----------------------------------------------------------------------------
 
 def _batch_stream_run(spark, root, purpose: str, year: int = DEFAULT_YEAR):
