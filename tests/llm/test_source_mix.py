@@ -1,6 +1,7 @@
 """Source targets against step-by-step resharing, and the words that the sample takes."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirespark.llm.source_mix import mix_sources
 
@@ -47,3 +48,20 @@ def test_no_words_at_all(spark):
     texts = [None, "", " "]
     assert [r.taken for r in mix_sources(documents(spark, texts)).collect()] == [0, 0, 0]
     assert mix_sources(documents(spark, [])).count() == 0
+
+
+def test_reruns_agree_when_ids_are_missing_or_repeat(spark):
+    texts = [prose(i, 10 + i % 9) for i in range(300)]
+    rows = [(None if i % 2 else 7, t, "a" if i % 3 else "b") for i, t in enumerate(texts)] + [(7, texts[0], "b")] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("n", F.xxhash64("text"))
+    results = [sorted((r.row, r.taken) for r in mix_sources(d, row="n").collect())
+               for d in (docs, docs.repartition(7), docs.orderBy(F.rand(3)).repartition(2))]
+    assert results[0] == results[1] == results[2] and len(results[0]) == len(rows)
+
+
+def test_longer_documents_are_likelier_to_be_taken(spark):
+    texts = [prose(i, 20 if i % 2 else 80) for i in range(2000)]
+    docs = spark.createDataFrame([(i, t, "ab"[i % 4 < 1]) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    rows = [r for r in mix_sources(docs, weights=(1,), share=0.5).collect()]
+    share = [sum(r.taken > 0 for r in rows if r.doc_id % 2 == odd) / 1000 for odd in (0, 1)]
+    assert share[0] > 1.5 * share[1] > 0
