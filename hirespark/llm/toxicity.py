@@ -1,8 +1,8 @@
 """Toxicity score: a linear classifier on character n-grams scaled by naive Bayes ratios.
 
 Training counts in how many toxic and other labelled documents each n-gram
-occurs.  Every n-gram that occurs in ``MIN_DOCUMENTS`` toxic ones and sets the
-classes apart beyond chance is a feature, worth its log-count ratio when
+occurs.  Every n-gram that occurs in ``MIN_DOCUMENTS`` toxic ones, in a share of
+them ``LEAD`` times that of the others and beyond chance, is a feature, worth its log-count ratio when
 present, and a logistic regression on them gives the score.  N-grams are told
 apart by 64-bit hashes, so no other text passes for a feature.
 
@@ -33,7 +33,8 @@ from hirespark.session import materialize
 MAX_TRAINING_ROWS = 20_000
 GRAM_LENGTHS = (5, 6, 7)      # bytes
 MIN_DOCUMENTS = 5
-SIGNIFICANCE = 16.0           # square of the standard score by which the classes must differ
+SIGNIFICANCE = 40.0           # square of the standard score by which the classes must differ
+LEAD = 2.0
 WINDOW = 4_096
 REJECT_AT = 0.7
 FLUSH_ROWS = 1_000_000
@@ -156,9 +157,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
     in_others[counts.column("place").to_numpy()] = counts.column("n").to_numpy()
     share = (in_toxic + in_others) / (toxic + others)
     apart = (in_toxic / toxic - in_others / others) ** 2 / (share * (1 - share) + 1e-9) / (1 / toxic + 1 / others)
-    chosen = apart > SIGNIFICANCE
-    features = GramIndex(candidates.hashes[chosen])
-    ratio = (np.log((in_toxic + 1) / (toxic + 2)) - np.log((in_others + 1) / (others + 2)))[chosen]
+    ratio = np.log((in_toxic + 1) / (toxic + 2)) - np.log((in_others + 1) / (others + 2))
+    chosen = (apart > SIGNIFICANCE) & (ratio > np.log(LEAD))
+    features, ratio = GramIndex(candidates.hashes[chosen]), ratio[chosen]
 
     def vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batches):
@@ -169,13 +170,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
 
     sample = rows.mapInArrow(vectors, "toxic int, held array<int>").toArrow().combine_chunks()
     held = sample.column("held").combine_chunks()
-    row = np.repeat(np.arange(len(held)), np.diff(held.offsets.to_numpy()))
+    row = np.repeat(np.arange(len(held), dtype=np.int32), np.diff(held.offsets.to_numpy()))
     weights, intercept = logistic_regression(row, held.flatten().to_numpy(), ratio, sample.column("toxic").to_numpy().astype(float))
     return ToxicityModel(features, weights * ratio, float(intercept))
 
 
 def logistic_regression(row: np.ndarray, column: np.ndarray, value: np.ndarray, y: np.ndarray, penalty: float = 1e-3,
-                        steps: int = 300) -> tuple[np.ndarray, float]:
+                        steps: int = 150) -> tuple[np.ndarray, float]:
     """Weights and intercept by accelerated gradient descent; the penalty leaves the intercept alone.
 
     Row ``row[i]`` of the data holds ``value[column[i]]`` in that column, and 0 elsewhere.
