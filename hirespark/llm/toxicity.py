@@ -63,16 +63,19 @@ class GramIndex:
     def present(self, piece: TextSlice, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct (part, place in the list) pairs of n-grams that lie within one part of the slice."""
         found = [np.zeros(0, np.int64)]
-        for at, gram, part in grams_of(piece, starts, self._seen):
+        for gram, part in grams_of(piece, starts, self._seen):
             place = np.minimum(np.searchsorted(self.hashes, gram), len(self.hashes) - 1)
             held = self.hashes[place] == gram
             found.append(part[held] * len(self.hashes) + place[held])
-        pairs = np.unique(np.concatenate(found))
+        pairs = np.sort(np.concatenate(found))
         return pairs // max(1, len(self.hashes)), pairs % max(1, len(self.hashes))
 
 
 def grams_of(piece: TextSlice, starts: np.ndarray, seen: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
-    """Positions, hashes and parts of all n-grams, by length; only those whose first hash bits are ``seen``, if given."""
+    """Hashes and parts of all n-grams, by length; only those whose first hash bits are ``seen``, if given.
+
+    They come in order of part and hash, each once for a part.
+    """
     hashes, size = RangeHash(LOWER_ASCII[piece.data]), len(piece.data)
     for n in GRAM_LENGTHS:
         if size < n:
@@ -81,7 +84,12 @@ def grams_of(piece: TextSlice, starts: np.ndarray, seen: np.ndarray | None = Non
         at = np.arange(len(gram)) if seen is None else np.flatnonzero(seen[gram >> np.uint64(64 - _TABLE_BITS)])
         part = np.searchsorted(starts, at, "right") - 1
         inside = at + n <= starts[part + 1]
-        yield at[inside], gram[at[inside]], part[inside]
+        gram, part = gram[at[inside]], part[inside]
+        bounds = np.searchsorted(part, np.arange(len(starts)))
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            gram[start:end].sort()
+        first = np.append(True, (gram[1:] != gram[:-1]) | (part[1:] != part[:-1]))[:len(gram)]
+        yield gram[first], part[first]
 
 
 @dataclass
@@ -113,11 +121,9 @@ def _toxic_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(signed(gram)), pa.array(n)], names=["gram", "n"])
 
     for piece in text_slices(batches):
-        for _, gram, part in grams_of(piece, piece.offsets):
-            order = np.lexsort((gram, part))
-            gram, part = gram[order], part[order]
-            held.append(gram[np.append(True, (gram[1:] != gram[:-1]) | (part[1:] != part[:-1]))[:len(gram)]])
-            size += len(held[-1])
+        for gram, _ in grams_of(piece, piece.offsets):
+            held.append(gram)
+            size += len(gram)
         if size > FLUSH_ROWS:
             yield counted()
             held, size = [], 0
@@ -181,6 +187,7 @@ def logistic_regression(row: np.ndarray, column: np.ndarray, value: np.ndarray,
 
     Row ``row[i]`` of the data holds ``value[column[i]]`` in that column, and 0 elsewhere.
     """
+    row, column = row.astype(np.intp), column.astype(np.intp)
     held = value[column]
     rate = 4.0 / (float(np.square(held).sum() / max(1, len(y))) + 1.0)
     w = ahead = np.zeros(len(value) + 1)
