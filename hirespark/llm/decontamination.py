@@ -14,7 +14,8 @@
 
 Items of fewer than ``MIN_WORDS`` words count only where all their words stand
 side by side in order.  The others are handled in blocks of ``BLOCK`` parts, each
-with a space of its own.  Null and empty texts match nothing.
+with a space of its own.  However many blocks there are, the documents are read
+once to count words, once to draw the sample, and once to search.  Null and empty texts match nothing.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirespark.llm.text_batches import TextSlice, Words, text_slices, word_windows, words_of
+from hirespark.llm.text_batches import TextSlice, Words, distinct, text_slices, word_windows, words_of
+from hirespark.session import materialize
 
 PASSAGE, STEP = 64, 32       # words of a passage, and between the starts of two
 BLOCK = 256                  # parts of items of one latent space
@@ -135,7 +137,7 @@ def document_frequencies(docs: DataFrame, hashes: np.ndarray) -> tuple[np.ndarra
             words = words_of(piece)
             hit, term = lookup(hashes, words.hashes)
             document = np.searchsorted(words.first, hit, "right")
-            counts += np.bincount(np.unique(document * len(hashes) + term) % len(hashes), minlength=len(counts))
+            counts += np.bincount(distinct(document * len(hashes) + term) % len(hashes), minlength=len(counts))
             counts[-1] += len(piece.offsets) - 1
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], names=["term", "n"])
 
@@ -180,12 +182,11 @@ def latent_basis(docs: DataFrame, hashes: np.ndarray, weights: np.ndarray, own:
     return np.linalg.qr(basis)[0].astype(np.float32)
 
 
-def fit_space(docs: DataFrame, sample: DataFrame, parts: list[tuple[Item, list[str]]]) -> Space:
-    """The latent space of some parts of items."""
+def fit_space(sample: DataFrame, parts: list[tuple[Item, list[str]]], vocabulary: np.ndarray, rarity: np.ndarray) -> Space:
+    """The latent space of some parts of items, whose words all stand in the sorted ``vocabulary``."""
     words = hashed([" ".join(part) for _, part in parts])
-    hashes = np.unique(words.hashes)
-    seen, total = document_frequencies(docs, hashes)
-    weights = (np.log((total + 1) / (seen + 1)) + 0.1).astype(np.float32)
+    hashes = distinct(words.hashes)
+    weights = rarity[np.searchsorted(vocabulary, hashes)]
     own = np.zeros((len(parts), len(hashes)), np.float32)
     np.add.at(own, (words.document(), np.searchsorted(hashes, words.hashes)), 1)
     own *= weights
@@ -199,11 +200,8 @@ def index_items(docs: DataFrame, benchmark: DataFrame) -> Index:
     """Read the benchmark in blocks and index every item."""
     blocks = max(1, -(-benchmark.count() // BLOCK))
     numbered = benchmark.selectExpr("cast(item_id as long) item_id", "text", f"pmod(xxhash64(item_id, text), {blocks}) block")
-    index = Index([], {})
-    share = int(min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count())) * (1 << 20))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share)
+    index, parts = Index([], {}), []
     for block in range(blocks):
-        parts = []
         for item in read_items(numbered.where(F.col("block") == block).select("item_id", "text").collect()):
             n = len(item.words)
             if n < MIN_WORDS:
@@ -212,7 +210,13 @@ def index_items(docs: DataFrame, benchmark: DataFrame) -> Index:
                 continue
             cuts = np.linspace(0, n, -(-n // PASSAGE) + 1).astype(int)
             parts += [(item, item.words[a:b]) for a, b in zip(cuts, cuts[1:])]
-        index.spaces += [fit_space(docs, sample, parts[at: at + BLOCK]) for at in range(0, len(parts), BLOCK)]
+    if parts:
+        vocabulary = distinct(np.concatenate([distinct(hashed([" ".join(part)]).hashes) for _, part in parts]))
+        seen, total = document_frequencies(docs, vocabulary)
+        rarity = (np.log((total + 1) / (seen + 1)) + 0.1).astype(np.float32)
+        share = int(min(1.0, SAMPLE_DOCUMENTS / max(1, total)) * (1 << 20))
+        sample = materialize(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share).select("text"), "benchmark-sample")
+        index.spaces = [fit_space(sample, parts[at: at + BLOCK], vocabulary, rarity) for at in range(0, len(parts), BLOCK)]
     return index
 
 

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirespark.llm.components import connected_components
-from hirespark.llm.text_batches import TextSlice, Words, mix, signed, text_slices, word_windows, words_of
+from hirespark.llm.text_batches import TextSlice, Words, distinct, mix, signed, text_slices, word_windows, words_of
 from hirespark.session import materialize
 
 SHINGLE = 4             # words, unless another number is asked for
@@ -47,7 +47,7 @@ def shingle_sets(words: Words, shingle: int) -> Iterator[np.ndarray]:
     hashes, cuts = signed(hashes), np.searchsorted(at, words.first)
     for i, n in enumerate(words.counts):
         if n >= shingle:
-            yield np.unique(hashes[cuts[i]: cuts[i + 1]])
+            yield distinct(hashes[cuts[i]: cuts[i + 1]])
         else:
             yield signed(sequence_hash(words, i)[None]) if n else np.zeros(0, np.int64)
 
