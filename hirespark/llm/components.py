@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = edges.select(F.col("low").alias("node"), F.col("high").alias("other")).unionAll(
             edges.select(F.col("high").alias("node"), F.col("low").alias("other")))
         nearest = both.groupBy("node").agg(F.least("node", F.min("other")).alias("nearest"))
-        large = both.where("other > node").join(nearest, "node").selectExpr("nearest low", "other high").distinct()
+        large = both.where("other > node").join(nearest, "node").selectExpr("nearest low", "other high")
         nearest = large.groupBy("high").agg(F.min("low").alias("nearest"))
         small = large.join(nearest, "high")
         edges = materialize(small.selectExpr("nearest low", "low high").unionAll(small.selectExpr("nearest low", "high"))
