@@ -52,7 +52,7 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
                                  "doc_id long, text string")
     rows = near_duplicate_groups(docs).collect()
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in rows) == [
-        (0, 0, None), (0, 2, 1), (1, 1, 1), (1, 2, 1), (1, 2, 1)] or len(rows) == 5
+        (0, 0, None), (0, 2, 1), (1, 1, 1), (1, 2, 1), (1, 2, 1)]
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
 
