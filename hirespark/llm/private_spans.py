@@ -5,11 +5,12 @@ are found by format and always reported.  Two further generators propose
 everything that resembles a phone number or an address, such as a number
 without its country code or ``name (at) host (dot) org``.  Gradient-boosted
 trees score the proposals by their format and by the characters around them.
-The trees learn from a bounded sample of documents, in which the proposals that
+The trees learn from the proposals of all documents, of which those that
 overlap a fixed format are the positive ones; what makes those formats fixed
 (the country code, the plain ``@``) is hidden from the features.  The threshold
-is the lowest score at which a held-out part of the sample reaches
-``PRECISION``.
+is the lowest score at which the proposals of a quarter of the documents, which
+the trees do not learn from, reach ``PRECISION``.  Proposals with equal features
+are counted and then handled as one, so learning takes little more than the count.
 
 Everything runs as DataFrame expressions, and the trees become one expression.
 Null and empty texts hold no personal data, and repeated rows and missing ids
@@ -20,6 +21,7 @@ runs of ``RUN``, so a text with tens of thousands of them takes seconds.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -73,7 +75,6 @@ FEATURES = (
     "int(lower(s.before) rlike 'tel|phone|call|fax|mobile|mail|contact|write')",
     "int(s.kind = 'email')",
 )
-SAMPLE_DOCUMENTS = 20_000
 TREES, TREE_DEPTH = 8, 3
 PRECISION = 0.995
 NEAR = 24    # characters before and after a proposal, as far as the next one
@@ -141,8 +142,8 @@ def with_proposals(found: DataFrame) -> DataFrame:
                 let("proposed", spread("spans"), let("fixed", spread("formats"), judged))))))
 
 
-def tree_expression(model) -> str:
-    """The boosted trees as one SQL expression over the features of ``s``."""
+def tree_expression(model, features: Sequence[str]) -> str:
+    """The boosted trees as one SQL expression over ``features``, given as SQL in the order of ``FEATURES``."""
 
     def node(lines) -> str:
         line = next(lines).strip()
@@ -151,40 +152,40 @@ def tree_expression(model) -> str:
         feature, limit = re.match(r"If \(feature (\d+) <= (\S+)\)", line).groups()
         low = node(lines)
         next(lines)
-        return f"if({FEATURES[int(feature)]} <= {limit}D, {low}, {node(lines)})"
+        return f"if({features[int(feature)]} <= {limit}D, {low}, {node(lines)})"
 
     trees = re.split(r"\n\s*Tree \d+ \(weight [^)]*\):\n", model.toDebugString)[1:]
     return " + ".join(f"{w}D * {node(iter(t.splitlines()))}" for w, t in zip(model.treeWeights, trees))
 
 
 def fit_filter(proposals: DataFrame) -> str:
-    """SQL condition on a proposal ``s``, learnt from the rows (s, held_out) of a bounded sample."""
+    """SQL condition on a proposal ``s``, learnt from all rows (s, held_out)."""
     names = [f"f{i}" for i in range(len(FEATURES))]
-    rows = proposals.select("s", "held_out", F.col("s.fixed").cast("double").alias("label"),
+    rows = proposals.select("held_out", F.col("s.fixed").cast("double").alias("label"),
                             *(F.expr(f"double({f})").alias(n) for f, n in zip(FEATURES, names)))
+    rows = materialize(rows.groupBy(rows.columns).agg(F.count("*").cast("double").alias("n")), "private-proposals")
     train = rows.where("not held_out")
     if len(train.select("label").distinct().take(2)) < 2:
         return "false"
-    model = GBTClassifier(maxIter=TREES, maxDepth=TREE_DEPTH, seed=1).fit(
+    model = GBTClassifier(maxIter=TREES, maxDepth=TREE_DEPTH, seed=1, weightCol="n").fit(
         VectorAssembler(inputCols=names, outputCol="features").transform(train))
-    score = tree_expression(model)
+    score = tree_expression(model, names)
     right = total = 0
     threshold = None
-    by_score = rows.where("held_out").groupBy(F.expr(score).alias("score")).agg(F.sum("label").alias("right"), F.count("*").alias("n"))
+    by_score = rows.where("held_out").groupBy(F.expr(score).alias("score")).agg(F.sum(F.expr("label * n")).alias("right"), F.sum("n").alias("n"))
     for r in sorted(by_score.collect(), key=lambda r: -r.score):  # at most one row for each combination of leaves
         right, total = right + r.right, total + r.n
         if right >= PRECISION * total:
             threshold = r.score
-    return "false" if threshold is None else f"{score} >= {threshold - 1e-9}D"
+    return "false" if threshold is None else f"{tree_expression(model, FEATURES)} >= {threshold - 1e-9}D"
 
 
 def find_private_spans(docs: DataFrame) -> DataFrame:
     """Personal data of every text in ``docs`` (doc_id, text): counts and digest of the fixed formats, and all spans."""
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    sample = with_proposals(with_formats(sample)).select(
-        F.explode("proposals").alias("s"), (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0).alias("held_out"))
-    accepted = fit_filter(materialize(sample, "private-proposals"))
+    # An outer explode, as Spark would work out the proposals of a plain one twice.
+    proposals = with_proposals(with_formats(docs)).select(
+        F.explode_outer("proposals").alias("s"), (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0).alias("held_out"))
+    accepted = fit_filter(proposals.where("s is not null"))
 
     found = with_proposals(with_formats(docs)).withColumn("more", F.expr(f"filter(proposals, s -> not s.fixed and {accepted})"))
 

@@ -62,6 +62,15 @@ def test_numbers_without_country_code_are_found_and_codes_left(spark):
     assert rows[401].n_more == 0 and rows[401].spans == ""
 
 
+def test_every_document_counts_for_the_model(spark):
+    # Numbers stand only in a hundredth of many documents, all in the upper half of the ids by hash.
+    docs = spark.range(40_000).selectExpr("id doc_id", "pmod(xxhash64(id), 1 << 20) >= 1 << 19 and id % 50 = 0 chosen").selectExpr(
+        "doc_id", "if(chosen, concat('please call +1 (736) 555-', 1000 + doc_id % 8999, ' now'), 'nothing here') text")
+    bare = spark.createDataFrame([(50_000, "please call (736) 555-2678 now")], "doc_id long, text string")
+    found = find_private_spans(docs.unionAll(bare)).where("doc_id = 50000").first()
+    assert (found.n_phone, found.n_more, found.spans) == (0, 1, "phone:12:26")
+
+
 def test_empty_table(spark):
     assert find_private_spans(documents(spark, [])).count() == 0
 
