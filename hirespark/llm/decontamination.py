@@ -3,9 +3,9 @@
 1. Words of the items are weighted by how rare they are among all documents;
    the most common still carry some weight, as an item may stand in many
    documents.  Items longer than a passage are cut into parts of its length.
-2. A randomised singular value decomposition of TF-IDF passages, of the items
-   and of a bounded sample of documents, gives a latent space.  Its products
-   are summed over Spark tasks.
+2. A latent space holds all directions of the items' TF-IDF vectors and the
+   leading ones of the passages of all documents beside them.  These come from a
+   randomised singular value decomposition, whose products Spark sums.
 3. Every passage of every document is projected.  Those that carry a fair share
    of a part's weight are candidates for its item, whatever else they hold.
 4. A candidate counts if the longest common subsequence of words covers enough
@@ -15,14 +15,14 @@
 Items of fewer than ``MIN_WORDS`` words count only where all their words stand
 side by side in order.  The others are handled in blocks of ``BLOCK`` parts, each
 with a space of its own.  However many blocks there are, the documents are read
-once to count words, once to draw the sample, and once to search.  Null and empty texts match nothing.
+once to count words, once to fit the spaces, and once to search.  Null and empty texts match nothing.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +30,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirespark.llm.text_batches import TextSlice, Words, distinct, text_slices, word_windows, words_of
-from hirespark.session import materialize
 
 PASSAGE, STEP = 64, 32       # words of a passage, and between the starts of two
 BLOCK = 256                  # parts of items of one latent space
-EXTRA_RANK = 32              # dimensions beyond one for each part
-SAMPLE_DOCUMENTS = 4_000     # documents whose passages shape the space
+EXTRA_RANK = 32              # dimensions beyond those of the parts
+PROBES = 48                  # random directions from which these are found
+_UNIT = 1 << 16              # sums are kept in whole parts of 1 / _UNIT, so their order changes nothing
 COVERED = 0.25               # length of a passage along a part of an item, as a share of the part's own length
 SAME, PARAPHRASE = 0.6, 0.45  # share of the item's words in the common subsequence, without and with the answer
 MIN_WORDS = 8
@@ -98,34 +98,50 @@ def lookup(table: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 @dataclass
 class Passages:
-    """TF-IDF passages of a slice in sparse form: one group of terms for each (document, number)."""
+    """TF-IDF passages of a slice, each made of two neighbouring stretches of ``STEP`` words.
+
+    The terms of a stretch are stored once, from ``first`` on.  ``halves`` has a
+    row for each passage; the number of stretches stands for an empty half.
+    """
 
     document: np.ndarray
     number: np.ndarray
+    halves: np.ndarray
     first: np.ndarray
     terms: np.ndarray
 
-    def project(self, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
-        """One row of latent coordinates for each passage."""
-        return np.add.reduceat((basis * weights[:, None])[self.terms], self.first) if len(self.first) else basis[:0]
-
-
-def passages_of(words: Words, hashes: np.ndarray, weights: np.ndarray) -> Passages:
-    """Overlapping passages that hold at least two weighted words of the table."""
-    hit, term = lookup(hashes, words.hashes)
-    hit, term = hit[weights[term] > 0], term[weights[term] > 0]
-    document = np.searchsorted(words.first, hit, "right") - 1
-    number = (hit - words.first[document]) // STEP
-    again = number > 0
-    key = np.concatenate([document << 32 | number, (document << 32 | number)[again] - 1])
-    term = np.concatenate([term, term[again]])
-    order = np.argsort(key, kind="stable")
-    key, term = key[order], term[order]
-    key, first, size = np.unique(key, return_index=True, return_counts=True)
-    full = np.repeat(size >= 2, size)
-    first = np.cumsum(np.append(0, size[size >= 2]))[:-1]
-    key = key[size >= 2]
-    return Passages(key >> 32, key & 0xFFFFFFFF, first, term[full])
+    def project(self, basis: np.ndarray) -> np.ndarray:
+        """One row for each passage: the sum of its terms' rows in ``basis``."""
+        rows = np.zeros((len(self.first) + 1, basis.shape[1]), basis.dtype)
+        if len(self.first):
+            np.add.reduceat(basis[self.terms], self.first, out=rows[:-1])
+        return rows[self.halves[:, 0]] + rows[self.halves[:, 1]]
+
+    def add_to_terms(self, total: np.ndarray, rows: np.ndarray) -> None:
+        """Add each passage's row of ``rows`` to the rows of its terms in ``total``."""
+        of_stretch = np.zeros((len(self.first) + 1, rows.shape[1]), rows.dtype)
+        for half in self.halves.T:  # no stretch is the same half of two passages
+            of_stretch[half] += rows
+        if len(self.terms):
+            stretch = np.repeat(np.arange(len(self.first)), np.diff(np.append(self.first, len(self.terms))))
+            order = np.argsort(self.terms, kind="stable")
+            terms, first = np.unique(self.terms[order], return_index=True)
+            total[terms] += np.add.reduceat(of_stretch[stretch[order]], first)
+
+
+def passages_of(words: Words, hashes: np.ndarray) -> Passages:
+    """Overlapping passages that hold at least two words of the table."""
+    hit, terms = lookup(hashes, words.hashes)
+    document = words.document()[hit]
+    key = document << 32 | (hit - words.first[document]) // STEP
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
+    stretch, size = key[first], np.append(np.diff(np.append(first, len(key))), 0)
+    passage = distinct(np.concatenate([stretch, stretch[stretch & 0xFFFFFFFF > 0] - 1]))
+    halves = np.stack([passage, passage + 1], axis=1)
+    at = np.minimum(np.searchsorted(stretch, halves), len(stretch) - 1)
+    halves = np.where(stretch[at] == halves, at, len(stretch))
+    full = size[halves].sum(axis=1) >= 2
+    return Passages(passage[full] >> 32, passage[full] & 0xFFFFFFFF, halves[full], first, terms)
 
 
 def document_frequencies(docs: DataFrame, hashes: np.ndarray) -> tuple[np.ndarray, int]:
@@ -153,49 +169,68 @@ def hashed(texts: list[str]) -> Words:
     return words_of(next(text_slices([batch], slice_bytes=1 << 40)))
 
 
-def latent_basis(docs: DataFrame, hashes: np.ndarray, weights: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """Leading right singular vectors of the items' rows ``own`` and the passages of ``docs``.
-
-    Starts from random directions and multiplies twice by the transposed and
-    the plain matrix; each task returns the product over its own passages.
-    """
-    rank = min(len(hashes), len(own) + EXTRA_RANK)
-    basis = np.random.default_rng(0).standard_normal((len(hashes), rank)).astype(np.float32)
-
-    for _ in range(2):
-        basis = np.linalg.qr(basis)[0].astype(np.float32)
-
-        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            product, n = np.zeros_like(basis), 0
-            for piece in text_slices(batches):
-                p = passages_of(words_of(piece), hashes, weights)
-                row = np.repeat(np.arange(len(p.first)), np.diff(np.append(p.first, len(p.terms))))
-                np.add.at(product, p.terms, weights[p.terms, None] * p.project(weights, basis)[row])
-                n += len(p.first)
-            yield pa.RecordBatch.from_arrays([pa.array([product.tobytes()], pa.binary()), pa.array([n])], names=["product", "n"])
-
-        parts = docs.select("text").coalesce(4).mapInArrow(run, "product binary, n long").collect()
-        passages = max(1, sum(r.n for r in parts))
-        # The items weigh as much as all sampled passages together.
-        basis = own.T @ (own @ basis) * (passages / len(own)) + sum(
-            np.frombuffer(r.product, np.float32).reshape(basis.shape) for r in parts)
-    return np.linalg.qr(basis)[0].astype(np.float32)
-
-
-def fit_space(sample: DataFrame, parts: list[tuple[Item, list[str]]], vocabulary: np.ndarray, rarity: np.ndarray) -> Space:
-    """The latent space of some parts of items, whose words all stand in the sorted ``vocabulary``."""
+def item_space(parts: list[tuple[Item, list[str]]], vocabulary: np.ndarray, rarity: np.ndarray) -> Space:
+    """The space of some parts of items alone, whose words all stand in the sorted ``vocabulary``."""
     words = hashed([" ".join(part) for _, part in parts])
     hashes = distinct(words.hashes)
     weights = rarity[np.searchsorted(vocabulary, hashes)]
     own = np.zeros((len(parts), len(hashes)), np.float32)
     np.add.at(own, (words.document(), np.searchsorted(hashes, words.hashes)), 1)
     own *= weights
-    basis = latent_basis(sample, hashes, weights, own)
+    _, size, directions = np.linalg.svd(own, full_matrices=False)
+    basis = directions[size > 1e-5 * size[0]].T
     vectors = own @ basis
-    lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
+    lengths = np.linalg.norm(vectors, axis=1)
     return Space([item for item, _ in parts], hashes, weights, basis, vectors / lengths[:, None], lengths)
 
 
+def beside(basis: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """What is left of ``columns`` without their share in the orthonormal ``basis``."""
+    return columns - basis @ (basis.T @ columns)
+
+
+def passage_products(docs: DataFrame, spaces: list[Space], probes: list[np.ndarray]) -> list[np.ndarray]:
+    """For each space, the matrix of all passages of ``docs``, transposed, times that matrix, times the probes."""
+    tables = [(s.hashes, s.weights[:, None], (s.weights[:, None] * p).astype(np.float32)) for s, p in zip(spaces, probes)]
+    starts = np.cumsum([0] + [len(s.hashes) for s in spaces])
+    names = [f"p{i}" for i in range(PROBES)]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((starts[-1], PROBES))
+        for piece in text_slices(batches):
+            words = words_of(piece)
+            for (hashes, _, weighted), start, end in zip(tables, starts, starts[1:]):
+                p = passages_of(words, hashes)
+                p.add_to_terms(total[start:end], p.project(weighted))
+        for (_, weights, _), start, end in zip(tables, starts, starts[1:]):
+            total[start:end] *= weights
+        held = np.flatnonzero(total.any(axis=1))
+        sums = np.rint(total[held] * _UNIT).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(held), *(pa.array(c) for c in sums.T)], names=["term", *names])
+
+    total = np.zeros((starts[-1], PROBES))
+    # One row for each word of the items, whatever the number of documents.
+    rows = docs.select("text").mapInArrow(run, ", ".join(f"{n} long" for n in ["term", *names])).groupBy("term").agg(
+        *(F.sum(n).alias(n) for n in names)).toArrow()
+    total[rows["term"].to_numpy()] = np.stack([rows[n].to_numpy() for n in names], axis=1) / _UNIT
+    return np.split(total, starts[1:-1])
+
+
+def fit_spaces(docs: DataFrame, spaces: list[Space]) -> list[Space]:
+    """Extend the items' spaces by the leading directions of all passages of ``docs`` beside them."""
+    draw = np.random.default_rng(0)
+    probes = [beside(s.basis, draw.standard_normal((len(s.hashes), PROBES))) for s in spaces]
+    fitted = []
+    for space, probe, product in zip(spaces, probes, passage_products(docs, spaces, probes)):
+        product = beside(space.basis, product)
+        size, turn = np.linalg.eigh(probe.T @ product)
+        sure = size > 1e-6 * max(size[-1], 1.0)
+        directions, strength, _ = np.linalg.svd(product @ (turn[:, sure] / np.sqrt(size[sure])), full_matrices=False)
+        more = directions[:, strength > 1e-3 * strength[:1].sum()][:, :EXTRA_RANK].astype(np.float32)
+        fitted.append(replace(space, basis=np.hstack([space.basis, more]), vectors=np.pad(space.vectors, ((0, 0), (0, more.shape[1])))))
+    return fitted
+
+
 def index_items(docs: DataFrame, benchmark: DataFrame) -> Index:
     """Read the benchmark in blocks and index every item."""
     blocks = max(1, -(-benchmark.count() // BLOCK))
@@ -214,9 +249,7 @@ def index_items(docs: DataFrame, benchmark: DataFrame) -> Index:
         vocabulary = distinct(np.concatenate([distinct(hashed([" ".join(part)]).hashes) for _, part in parts]))
         seen, total = document_frequencies(docs, vocabulary)
         rarity = (np.log((total + 1) / (seen + 1)) + 0.1).astype(np.float32)
-        share = int(min(1.0, SAMPLE_DOCUMENTS / max(1, total)) * (1 << 20))
-        sample = materialize(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share).select("text"), "benchmark-sample")
-        index.spaces = [fit_space(sample, parts[at: at + BLOCK], vocabulary, rarity) for at in range(0, len(parts), BLOCK)]
+        index.spaces = fit_spaces(docs, [item_space(parts[at: at + BLOCK], vocabulary, rarity) for at in range(0, len(parts), BLOCK)])
     return index
 
 
@@ -251,8 +284,8 @@ def leaks_in(piece: TextSlice, index: Index) -> dict[tuple[int, int], tuple[floa
     found = dict.fromkeys(phrases_in(words, index.phrases), (1.0, 1.0, True))
     data = piece.data.tobytes()
     for space in index.spaces:
-        p = passages_of(words, space.hashes, space.weights)
-        latent = p.project(space.weights, space.basis)
+        p = passages_of(words, space.hashes)
+        latent = p.project(space.basis * space.weights[:, None])
         along = latent @ space.vectors.T
         cosine = along / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
         for at, which in zip(*np.nonzero(along >= COVERED * space.lengths)):

@@ -2,7 +2,9 @@
 
 import random
 
-from hirespark.llm.decontamination import common_subsequence, drop_leaked, find_leaks
+import numpy as np
+
+from hirespark.llm.decontamination import common_subsequence, drop_leaked, find_leaks, hashed, index_items
 
 from .texts import ODD_TEXTS, documents, prose
 
@@ -67,3 +69,16 @@ def test_frequent_long_and_short_items_are_found(spark):
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
     found = find_leaks(documents(spark, texts), benchmark)
     assert {(r.doc_id, r.item_id) for r in found.collect()} == planted
+
+
+def test_passages_of_all_documents_shape_the_space(spark):
+    # One pair of words fills the documents in the upper half of the ids by hash, 49 other pairs the rest.
+    words = [f"word{i}" for i in range(100)]
+    docs = spark.range(12_000).selectExpr(
+        "id doc_id", "int(if(pmod(xxhash64(id), 1 << 20) >= 1 << 19, 0, 1 + id % 49)) pair").selectExpr(
+        "doc_id", "repeat(concat('word', 2 * pair, ' word', 2 * pair + 1, ' '), 20) text")
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    space, = index_items(docs, benchmark).spaces
+    assert space.basis.shape[1] < 50
+    pair = np.isin(space.hashes, hashed(["word0 word1"]).hashes) * space.weights
+    assert np.linalg.norm(pair @ space.basis) > 0.99 * np.linalg.norm(pair)
