@@ -2,7 +2,7 @@
 
 import random
 
-from hirespark.llm import near_duplicates
+from hirespark.llm import components, near_duplicates
 from hirespark.llm.components import connected_components
 from hirespark.llm.near_duplicates import near_duplicate_groups
 
@@ -79,3 +79,15 @@ def test_near_copies_among_texts_built_from_shared_phrases(spark, monkeypatch):
         monkeypatch.setattr(near_duplicates, "LISTED", listed)
         rows = near_duplicate_groups(documents(spark, texts)).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == dict(enumerate(want))
+
+
+def test_components_take_no_rounds_if_a_task_can_join_all_edges(spark, monkeypatch):
+    written, write = [], components.materialize
+    monkeypatch.setattr(components, "materialize", lambda df, purpose: written.append(purpose) or write(df, purpose))
+    edges = spark.range(3000).selectExpr("if(id % 1000 = 0, null, id - 1) a", "id b")
+    want = {i: i - i % 1000 for i in range(3000)}
+    assert {r.node: r.component for r in connected_components(edges).collect()} == want
+    assert len(written) == 2
+    monkeypatch.setattr(components, "TASK_EDGES", 500)
+    assert {r.node: r.component for r in connected_components(edges).collect()} == want
+    assert len(written) > 4
