@@ -29,15 +29,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirespark.llm.text_batches import LOWER_ASCII, RangeHash, TextSlice, mix, signed, text_slices, word_edges
+from hirespark.llm.text_batches import LOWER_ASCII, RangeHash, TextSlice, distinct, mix, signed, text_slices, word_edges
 from hirespark.session import materialize
 
 MIN_COUNT = 100
 MAX_WORDS = 5
 TOP = 2_000
 FILTER_BITS = 27
-_BLOCK_BITS = 17                # of the table made and collected at once
+_BLOCK_BITS = 17                # of the table collected as one row
 FLUSH_ROWS = 1_000_000
+PLACES = 1 << 18                # occurrences joined at once
 
 # Bytes as words see them: A-Z in lower case, all that ends a piece as a line end.
 _TO_WORDS = LOWER_ASCII.copy()
@@ -92,14 +93,15 @@ def hash_filter(phrases: DataFrame) -> np.ndarray:
     """A table of ``FILTER_BITS`` bits, packed, with those of all ``phrases`` set."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks: dict[int, np.ndarray] = {}
+        table = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
         for batch in batches:
-            bits = batch.column("phrase").to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-            for block in np.unique(bits >> np.uint64(_BLOCK_BITS)).tolist():
-                held = blocks.setdefault(block, np.zeros(1 << _BLOCK_BITS, bool))
-                held[bits[bits >> np.uint64(_BLOCK_BITS) == block] & np.uint64((1 << _BLOCK_BITS) - 1)] = True
-        for block, held in blocks.items():
-            yield pa.RecordBatch.from_pydict({"block": [block], "bits": [np.packbits(held).tobytes()]})
+            bits = distinct(batch.column("phrase").to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS))
+            place, first = np.unique(bits >> np.uint64(3), return_index=True)
+            if len(bits):
+                table[place] |= np.bitwise_or.reduceat(np.uint8(128) >> (bits & np.uint64(7)).astype(np.uint8), first)
+        blocks = table.reshape(-1, 1 << (_BLOCK_BITS - 3))
+        for block in np.flatnonzero(blocks.any(axis=1)).tolist():
+            yield pa.RecordBatch.from_pydict({"block": [block], "bits": [blocks[block].tobytes()]})
 
     block = F.shiftrightunsigned("phrase", 64 - FILTER_BITS + _BLOCK_BITS)
     table = np.zeros((1 << (FILTER_BITS - _BLOCK_BITS), 1 << (_BLOCK_BITS - 3)), np.uint8)
@@ -134,6 +136,17 @@ def word_relation(docs: DataFrame, frequent: DataFrame) -> DataFrame:
     return _by_language(docs).mapInArrow(run, RELATION)
 
 
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut a relation's batches into pieces of up to ``PLACES`` occurrences; a document with more is a piece of its own."""
+    for batch in batches:
+        ends = np.cumsum(pc.list_value_length(batch.column("at")).to_numpy())
+        start = done = 0
+        while start < len(ends):
+            end = max(start + 1, int(np.searchsorted(ends, done + PLACES, "right")))
+            yield batch.slice(start, end - start)
+            start, done = end, int(ends[end - 1])
+
+
 def _joined(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """Join a relation with itself at the next position: first rows' indexes, longer phrases, and their two parts.
 
@@ -161,7 +174,7 @@ def count_longer(relation: DataFrame) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, rows = [], 0
-        for batch in batches:
+        for batch in _pieces(batches):
             _, phrase, start, rest, _, _ = _joined(batch)
             parts.append((phrase, start, rest))
             rows += len(phrase)
@@ -180,7 +193,7 @@ def longer_relation(relation: DataFrame, frequent: DataFrame) -> DataFrame:
     table = relation.sparkSession.sparkContext.broadcast(hash_filter(frequent))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _pieces(batches):
             row, phrase, _, _, ends, at = _joined(batch)
             kept = _held(table.value, phrase)
             row, phrase = row[kept], phrase[kept]

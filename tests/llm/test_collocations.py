@@ -4,7 +4,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from hirespark.llm.collocations import find_collocations
+import numpy as np
+import pyarrow as pa
+
+from hirespark.llm.collocations import PLACES, _pieces, find_collocations
 
 from .texts import ODD_TEXTS, documents, lower_ascii
 
@@ -55,3 +58,12 @@ def test_products_beyond_64_bits_stay_exact(spark):
 def test_nothing_frequent(spark):
     assert find_collocations(documents(spark, ["one two", None])).count() == 0
     assert find_collocations(documents(spark, [])).count() == 0
+
+
+def test_places_are_joined_piece_by_piece():
+    lengths = [0, 3, 0, PLACES, 5, PLACES + 1, 0, 2]
+    ends = pa.array(np.cumsum([0, *lengths]), pa.int32())
+    places = pa.ListArray.from_arrays(ends, pa.array(np.arange(sum(lengths)), pa.int32()))
+    pieces = list(_pieces([pa.RecordBatch.from_arrays([places], names=["at"])]))
+    assert pa.concat_arrays([p.column("at") for p in pieces]).equals(places)
+    assert max(len(p.column("at").flatten()) for p in pieces if p.num_rows > 1) <= PLACES
