@@ -1,11 +1,13 @@
 """Collocations: frequent phrases whose words belong together, mined set by set.
 
 Texts are cut into pieces at punctuation and line ends, and phrases never cross
-a piece.  The occurrences of all frequent phrases of one length form a relation
-(language, position, phrase), sorted by position and written to the shared
-checkpoint folder.  Joining it with itself at the next position gives the
-occurrences of phrases one word longer; these are counted in groups, and only
-occurrences of frequent groups go into the next relation.
+a piece.  The occurrences of all frequent phrases of one length form a relation,
+written to the shared checkpoint folder.  Each of its rows is a run: phrases that
+begin at successive words, up to the next gap.  Joining every phrase of a run
+with the next one gives the occurrences of phrases one word longer; these are
+counted in groups, and only occurrences of frequent groups go into the next
+relation.  A phrase with gaps on both sides has no part in a longer one and is
+left out.  Rows are short, so that tasks hold little of the relation at a time.
 
 The semi-join with the frequent groups uses a table of ``FILTER_BITS`` bits, so
 tasks need the same memory however many phrases there are.  A phrase let
@@ -38,13 +40,14 @@ TOP = 2_000
 FILTER_BITS = 27
 _BLOCK_BITS = 17                # of the table collected as one row
 FLUSH_ROWS = 1_000_000
+SENT_ROWS = 1 << 16             # counts passed on at once
 PLACES = 1 << 18                # occurrences joined at once
 
 # Bytes as words see them: A-Z in lower case, all that ends a piece as a line end.
 _TO_WORDS = LOWER_ASCII.copy()
 _TO_WORDS[[*b".,;:!?\x0a\x0b\x0c\x0d"]] = 10
 
-RELATION = "lang string, at array<int>, phrase array<bigint>"
+RELATION = "run array<bigint>"
 
 
 def _language_codes(langs: list[str]) -> np.ndarray:
@@ -55,7 +58,7 @@ def _language_codes(langs: list[str]) -> np.ndarray:
 def _words(piece: TextSlice) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Languages of a slice's documents; their first words; and each word's start, end, position and hash.
 
-    Positions leave a gap between pieces.
+    Positions leave a gap between pieces, and so between documents.
     """
     langs = piece.rows.column("lang").to_pylist()
     data = _TO_WORDS[piece.data]
@@ -63,7 +66,7 @@ def _words(piece: TextSlice) -> tuple[list[str], np.ndarray, np.ndarray, np.ndar
     first = np.searchsorted(start, piece.offsets)
     document = np.repeat(np.arange(len(langs)), np.diff(first))
     hashes = mix(RangeHash(data).of(start, end) ^ _language_codes(langs)[document]) if len(start) else np.zeros(0, np.uint64)
-    at = np.arange(len(start)) + np.cumsum(data == 10)[start] if len(start) else start
+    at = np.arange(len(start)) + np.cumsum(data == 10)[start] + document if len(start) else start
     return langs, first, start, end, at, hashes
 
 
@@ -75,7 +78,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     """All words by language: columns phrase (hash), lang, text, a (occurrences)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_slices(batches, slice_bytes=1 << 21):
+        for piece in text_slices(batches, slice_bytes=1 << 20):
             langs, first, start, end, _, hashes = _words(piece)
             found, one, n = np.unique(hashes, return_index=True, return_counts=True)
             document = np.searchsorted(first, one, "right") - 1
@@ -86,7 +89,7 @@ def count_words(docs: DataFrame) -> DataFrame:
                  pa.array(n)], names=["phrase", "lang", "text", "a"])
 
     found = _by_language(docs).mapInArrow(run, "phrase bigint, lang string, text string, a bigint")
-    return found.groupBy("phrase").agg(F.first("lang").alias("lang"), F.first("text").alias("text"), F.sum("a").alias("a"))
+    return found.groupBy("phrase", "lang", "text").agg(F.sum("a").alias("a"))
 
 
 def hash_filter(phrases: DataFrame) -> np.ndarray:
@@ -116,30 +119,33 @@ def _held(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (table[bit >> np.uint64(3)] >> (np.uint8(7) - (bit & np.uint64(7)).astype(np.uint8))) & 1 == 1
 
 
-def _relation_rows(langs, ends: np.ndarray, at: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    ends = pa.array(ends.astype(np.int32))
+def _runs(at: np.ndarray, phrases: np.ndarray) -> pa.RecordBatch:
+    """Rows of a relation from phrases and their positions, in order; phrases without a neighbour are left out."""
+    meets = np.diff(at) == 1
+    follows, leads = (np.append(*m)[:len(at)] for m in ((False, meets), (meets, False)))
+    kept = follows | leads
+    ends = np.append(np.flatnonzero(~follows[kept]), np.count_nonzero(kept))
     return pa.RecordBatch.from_arrays(
-        [pa.array(langs, pa.string()), pa.ListArray.from_arrays(ends, pa.array(at.astype(np.int32))),
-         pa.ListArray.from_arrays(ends, pa.array(signed(hashes)))], names=["lang", "at", "phrase"])
+        [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(signed(phrases[kept])))], names=["run"])
 
 
 def word_relation(docs: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Occurrences of frequent words: a row for each document, sorted by position."""
+    """Occurrences of frequent words."""
     table = docs.sparkSession.sparkContext.broadcast(hash_filter(frequent))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batches):
-            langs, first, _, _, at, hashes = _words(piece)
-            kept = np.flatnonzero(_held(table.value, hashes))
-            yield _relation_rows(langs, np.searchsorted(kept, first), at[kept], hashes[kept])
+            *_, at, hashes = _words(piece)
+            kept = _held(table.value, hashes)
+            yield _runs(at[kept], hashes[kept])
 
     return _by_language(docs).mapInArrow(run, RELATION)
 
 
 def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut a relation's batches into pieces of up to ``PLACES`` occurrences; a document with more is a piece of its own."""
+    """Cut a relation's batches into pieces of up to ``PLACES`` occurrences; a run with more is a piece of its own."""
     for batch in batches:
-        ends = np.cumsum(pc.list_value_length(batch.column("at")).to_numpy())
+        ends = np.cumsum(pc.list_value_length(batch.column(0)).to_numpy())
         start = done = 0
         while start < len(ends):
             end = max(start + 1, int(np.searchsorted(ends, done + PLACES, "right")))
@@ -147,45 +153,55 @@ def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start, done = end, int(ends[end - 1])
 
 
-def _joined(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Join a relation with itself at the next position: first rows' indexes, longer phrases, and their two parts.
+def _joined(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join each phrase of a run with the next one: their positions, with a gap after each run, and both parts."""
+    phrases = batch.column(0).flatten().to_numpy().view(np.uint64)
+    inside = np.ones(len(phrases), bool)
+    inside[np.cumsum(pc.list_value_length(batch.column(0)).to_numpy()) - 1] = False
+    at = np.flatnonzero(inside)
+    return at, phrases[at], phrases[at + 1]
 
-    Rows are in order of position, so the partner of a row can only be the next one.
-    """
-    at, phrase = (batch.column(c).flatten().to_numpy() for c in ("at", "phrase"))
-    phrase = phrase.view(np.uint64)
-    ends = np.cumsum(pc.list_value_length(batch.column("at")).to_numpy())
-    meets = at[1:] == at[:-1] + 1
-    inner = ends[:-1]
-    meets[inner[(inner > 0) & (inner < len(at))] - 1] = False
-    row = np.flatnonzero(meets)
-    left, right = phrase[row], phrase[row + 1]
-    return row, mix(left * np.uint64(0x9E3779B97F4A7C15) + right), left, right, ends, at
-
-
-def count_longer(relation: DataFrame) -> DataFrame:
-    """Phrases one word longer than those of ``relation``: columns phrase, start and rest (its two parts), a."""
-
-    def grouped(parts: list) -> pa.RecordBatch:
-        phrase, start, rest = (np.concatenate(p) for p in zip(*parts))
-        found, one, n = np.unique(phrase, return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([*(pa.array(signed(c)) for c in (found, start[one], rest[one])), pa.array(n)],
-                                          names=["phrase", "start", "rest", "a"])
+
+def _longer(start: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """Hashes of phrases from those of their two parts: all but the last word, and all but the first."""
+    return mix(start * np.uint64(0x9E3779B97F4A7C15) + rest)
+
+
+def count_longer(relation: DataFrame, min_count: int) -> DataFrame:
+    """Frequent phrases one word longer than those of ``relation``: columns phrase, start and rest (its two parts), a."""
+
+    def grouped(parts: list) -> Iterator[pa.RecordBatch]:
+        start, rest = (np.concatenate(p) for p in zip(*parts))
+        phrase = _longer(start, rest)
+        order = np.argsort(phrase)
+        phrase = phrase[order]
+        first = np.flatnonzero(np.append(True, phrase[1:] != phrase[:-1]))
+        one, n = order[first], np.diff(np.append(first, len(phrase)))
+        for i in range(0, len(n), SENT_ROWS):
+            some = slice(i, i + SENT_ROWS)
+            yield pa.RecordBatch.from_arrays([pa.array(signed(start[one[some]])), pa.array(signed(rest[one[some]])), pa.array(n[some])],
+                                             names=["start", "rest", "a"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, rows = [], 0
         for batch in _pieces(batches):
-            _, phrase, start, rest, _, _ = _joined(batch)
-            parts.append((phrase, start, rest))
-            rows += len(phrase)
+            _, start, rest = _joined(batch)
+            parts.append((start, rest))
+            rows += len(start)
             if rows >= FLUSH_ROWS:
-                yield grouped(parts)
+                yield from grouped(parts)
                 parts, rows = [], 0
-        if parts:
-            yield grouped(parts)
+        if rows:
+            yield from grouped(parts)
+
+    def named(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start, rest = (batch.column(c).to_numpy().view(np.uint64) for c in ("start", "rest"))
+            yield pa.RecordBatch.from_arrays([pa.array(signed(_longer(start, rest))), *batch.columns], names=["phrase", "start", "rest", "a"])
 
-    found = relation.mapInArrow(run, "phrase bigint, start bigint, rest bigint, a bigint")
-    return found.groupBy("phrase").agg(F.first("start").alias("start"), F.first("rest").alias("rest"), F.sum("a").alias("a"))
+    found = relation.mapInArrow(run, "start bigint, rest bigint, a bigint")
+    return found.groupBy("start", "rest").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count).mapInArrow(
+        named, "phrase bigint, start bigint, rest bigint, a bigint")
 
 
 def longer_relation(relation: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -194,10 +210,10 @@ def longer_relation(relation: DataFrame, frequent: DataFrame) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _pieces(batches):
-            row, phrase, _, _, ends, at = _joined(batch)
+            at, start, rest = _joined(batch)
+            phrase = _longer(start, rest)
             kept = _held(table.value, phrase)
-            row, phrase = row[kept], phrase[kept]
-            yield _relation_rows(batch.column("lang"), np.append(0, np.searchsorted(row, ends)), at[row], phrase)
+            yield _runs(at[kept], phrase[kept])
 
     return relation.mapInArrow(run, RELATION)
 
@@ -234,7 +250,7 @@ def find_collocations(docs: DataFrame, min_count: int = MIN_COUNT, max_words: in
     relation = materialize(word_relation(docs, frequent), "collocation-places")
     by_length = []
     for length in range(2, max_words + 1):
-        counted = materialize(count_longer(relation).where(F.col("a") >= min_count), "collocation-groups")
+        counted = materialize(count_longer(relation, min_count), "collocation-groups")
         frequent = materialize(_described(counted, frequent), "collocation-phrases")
         by_length.append(frequent)
         if length < max_words:

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 
-from hirespark.llm.collocations import PLACES, _pieces, find_collocations
+from hirespark.llm.collocations import PLACES, _joined, _pieces, _runs, find_collocations
 
 from .texts import ODD_TEXTS, documents, lower_ascii
 
@@ -67,3 +67,13 @@ def test_places_are_joined_piece_by_piece():
     pieces = list(_pieces([pa.RecordBatch.from_arrays([places], names=["at"])]))
     assert pa.concat_arrays([p.column("at") for p in pieces]).equals(places)
     assert max(len(p.column("at").flatten()) for p in pieces if p.num_rows > 1) <= PLACES
+
+
+def test_a_relation_holds_short_runs_instead_of_documents():
+    at, phrases = np.array([0, 1, 2, 4, 6, 7, 9]), np.arange(10, 17, dtype=np.uint64)
+    runs = _runs(at, phrases)
+    assert runs.column("run").to_pylist() == [[10, 11, 12], [14, 15]]
+    at, start, rest = _joined(runs)
+    assert list(zip(start.tolist(), rest.tolist())) == [(10, 11), (11, 12), (14, 15)]
+    assert _runs(at, start).column("run").to_pylist() == [[10, 11]]
+    assert _runs(at[:0], start[:0]).num_rows == 0
